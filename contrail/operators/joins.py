@@ -30,7 +30,7 @@ def estimated_size(df: DataFrame) -> int | None:
     """
     try:
         stats = df._jdf.queryExecution().optimizedPlan().stats()
-        return int(stats.sizeInBytes().toString())
+        return int(str(stats.sizeInBytes()))
     except Exception:
         return None
 
