@@ -6,6 +6,7 @@ it.  A stored table here is a folder of *segments*, each one Spark write::
 
     <root>/<table>/<seq>-base-<tag>/    full contents (a replace)
     <root>/<table>/<seq>-delta-<tag>/   rows added (an append)
+    <root>/<table>/<seq>-link-<tag>/    full contents kept elsewhere (a ``_LINK`` file of paths)
 
 A segment counts once its write committed, i.e. Spark's committer left the
 ``_SUCCESS`` marker.  The table is the newest committed base plus the committed
@@ -26,7 +27,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-_SEGMENT = re.compile(r"^(\d{12})-(base|delta)-([A-Za-z0-9_.=-]+)$")
+_SEGMENT = re.compile(r"^(\d{12})-(base|delta|link)-([A-Za-z0-9_.=-]+)$")
 WAREHOUSE_CONF = "contrail.warehouse.dir"
 
 
@@ -103,12 +104,23 @@ class TableStore:
         return seqs
 
     def live_segments(self, name: str) -> list[str]:
-        """Paths that make up the current contents: last base, then later deltas."""
+        """Paths that make up the current contents: last base or link, then later deltas."""
         segs = self._segments(name)
-        bases = [i for i, s in enumerate(segs) if s[1] == "base"]
+        bases = [i for i, s in enumerate(segs) if s[1] in ("base", "link")]
         if not bases:
             return []
-        return [s[3] for s in segs[bases[-1]:]]
+        paths = []
+        for _, kind, _, path in segs[bases[-1]:]:
+            paths.extend(self._linked(path) if kind == "link" else [path])
+        return paths
+
+    def _linked(self, segment: str) -> list[str]:
+        stream = self._fs.open(self._Path(segment, "_LINK"))
+        try:
+            text = self.spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+        finally:
+            stream.close()
+        return [p for p in text.splitlines() if p]
 
     def exists(self, name: str) -> bool:
         return bool(self.live_segments(name))
@@ -140,6 +152,23 @@ class TableStore:
         self._write(name, df, "base", tag)
         return self.read(name)
 
+    def link(self, name: str, paths: list[str], tag: str | None = None) -> DataFrame:
+        """Make existing Parquet ``paths`` the table's contents without copying them.
+
+        Later appends and replaces work as usual; the linked files are only read.
+        """
+        if tag is not None and self.has_tag(name, tag):
+            return self.read(name)
+        seq = max(self._all_seqs(name), default=0) + 1
+        segment = self._Path(f"{self.location(name)}/{seq:012d}-link-{tag or uuid.uuid4().hex[:12]}")
+        out = self._fs.create(self._Path(segment, "_LINK"), False)
+        try:
+            out.write(bytearray("\n".join(paths).encode("utf-8")))
+        finally:
+            out.close()
+        self._fs.create(self._Path(segment, "_SUCCESS"), False).close()
+        return self.read(name)
+
     def append(self, name: str, df: DataFrame, tag: str | None = None) -> bool:
         """Add ``df``'s rows; the table must exist.  Returns False when ``tag`` was already applied."""
         if not self.exists(name):
