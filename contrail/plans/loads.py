@@ -75,6 +75,10 @@ def load_deliveries(store: TableStore, landing: DataFrame,
     multiset does not depend on the order inside one load.
     """
     pending = _unapplied(landing.where(F.col("table_name").isin(*tables)), store, LOAD_LOG)
+    if pending.isEmpty():
+        if not store.exists(LOAD_LOG):
+            store.replace(LOAD_LOG, delivery_status(pending))
+        return delivery_status(pending)
     tag = _fingerprint(pending.select(*DELIVERY).distinct())
     checked, status = _checked_once(store, pending, tag)
     for table in tables:
@@ -123,6 +127,8 @@ def upsert_deliveries(store: TableStore, landing: DataFrame, table: str, key: st
     """
     log = f"deliveries.merged_{table}"
     lines = _unapplied(landing.where(F.col("table_name") == table), store, log)
+    if lines.isEmpty():
+        return store.read(table)
     checked = checked_lines(lines)
     status = delivery_status(lines, checked)
     candidates = accepted_rows(checked, status, table)
@@ -175,6 +181,12 @@ def merge_customer_history(store: TableStore, landing: DataFrame, history: str =
     """
     log = "deliveries.merged_dim_customer_history"
     lines = _unapplied(landing.where(F.col("table_name") == "dim_customer"), store, log)
+    if lines.isEmpty():
+        if not store.exists(history):
+            store.replace(history, customer_versions(accepted_rows(
+                checked_lines(lines), delivery_status(lines), "dim_customer").select(
+                *HISTORY_COLUMNS, "arrived_at", "line_no")))
+        return store.read(history)
     checked = checked_lines(lines)
     status = delivery_status(lines, checked)
     tag = _fingerprint(status.select(*DELIVERY))
