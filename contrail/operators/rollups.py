@@ -32,6 +32,33 @@ def flight_rollup(fact: DataFrame, measures: dict[str, Column] | None = None,
     )
 
 
+def measures_by_flight(fact: DataFrame, dim_flight: DataFrame, flight_cols: list[str],
+                       measures: dict[str, Column] | None = None, by: tuple[str, ...] = ()) -> DataFrame:
+    """Additive measures of operated flights per (``flight_cols`` of their scheduled flight, ``by``).
+
+    Inner join on non-NULL ``flight_key``; a repeated flight key multiplies, as
+    it would for each fact row.  Two plans give the same sums:
+
+    - scheduled flights provably small: broadcast them, join every fact row
+      map-side and aggregate once (a single exchange of partial sums);
+    - otherwise: sum per ``flight_key`` first, then join the much smaller
+      result to the flights with a shuffle, so no fact row and no hot key
+      crosses the network.
+    """
+    from contrail.operators.joins import broadcast_if_small
+
+    if measures is None:
+        measures = standard_measures()
+    flights = dim_flight.select(F.col("flight_key").alias("f_flight_key"), *flight_cols)
+    small = broadcast_if_small(flights)
+    if small is not flights:
+        facts = fact.where(F.col("flight_key").isNotNull())
+        joined = facts.join(small, facts["flight_key"] == small["f_flight_key"])
+        return joined.groupBy(*flight_cols, *by).agg(*[expr.alias(name) for name, expr in measures.items()])
+    rolled = flight_rollup(fact, measures, by)
+    return rolled.join(flights, rolled["flight_key"] == flights["f_flight_key"]).drop("f_flight_key", "flight_key")
+
+
 def standard_measures() -> dict[str, Column]:
     return {
         "rows": F.count(F.lit(1)),

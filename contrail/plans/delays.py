@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from contrail.functions.flight import delay_metrics
 from contrail.operators.joins import broadcast_if_small, skew_safe_join
-from contrail.operators.rollups import flight_rollup, merge_rollups
+from contrail.operators.rollups import measures_by_flight, merge_rollups
 from contrail.schema import FACT_FLIGHT
 from contrail.sources.tables import StarTables
 
@@ -83,10 +83,8 @@ def airport_metrics(delays_with_names: DataFrame, drop_null_name: bool = False)
 
 def _rolled_departures(fact_flight: DataFrame, dim_flight: DataFrame, dim_airport: DataFrame,
                        measures=None) -> DataFrame:
-    """Per-flight pre-aggregates joined to the departure airport (name kept)."""
-    rolled = flight_rollup(fact_flight, measures)
-    flights = broadcast_if_small(_departures(dim_flight))
-    with_flight = rolled.join(flights, rolled["flight_key"] == flights["f_flight_key"])
+    """Pre-aggregated measures per departure airport key, joined to the airport (name kept)."""
+    with_flight = measures_by_flight(fact_flight, dim_flight, ["departure_airport_key"], measures)
     airports = _airport_names(dim_airport)
     return with_flight.join(airports, with_flight["departure_airport_key"] == airports["a_airport_key"])
 
@@ -96,7 +94,7 @@ def airport_performance(fact_flight: DataFrame, dim_flight: DataFrame, dim_airpo
     """Steps 1 to 3 fused: mean total delay and on-time fraction per departure airport name.
 
     Equal to ``airport_metrics(delays_with_airports(flight_delays(...)))`` but
-    aggregates per flight before joining, so no fact row crosses a shuffle.
+    only partial sums cross a shuffle (see ``measures_by_flight``).
     """
     joined = _rolled_departures(fact_flight, dim_flight, dim_airport)
     if drop_null_name:

@@ -15,9 +15,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from contrail.functions.flight import delay_metrics, flag_count, is_on_time, total_delay
+from contrail.functions.flight import flag_count
 from contrail.operators.joins import broadcast_if_small, skew_safe_join
-from contrail.operators.rollups import flight_rollup, merge_rollups, standard_measures
+from contrail.operators.rollups import measures_by_flight, merge_rollups, standard_measures
 from contrail.sources.table_store import TableStore, fresh_run_root
 from contrail.sources.tables import StarTables
 
@@ -26,10 +26,8 @@ from contrail.sources.tables import StarTables
 
 def rolled_flights(fact_flight: DataFrame, dim_flight: DataFrame, flight_cols: list[str],
                    measures: dict[str, Column] | None = None, by: tuple[str, ...] = ()) -> DataFrame:
-    """Per-flight pre-aggregates joined (inner) to the scheduled flight's ``flight_cols``."""
-    rolled = flight_rollup(fact_flight, measures, by)
-    flights = broadcast_if_small(dim_flight.select(F.col("flight_key").alias("f_flight_key"), *flight_cols))
-    return rolled.join(flights, rolled["flight_key"] == flights["f_flight_key"]).drop("f_flight_key")
+    """Pre-aggregated measures per the scheduled flight's ``flight_cols`` (inner join on flight_key)."""
+    return measures_by_flight(fact_flight, dim_flight, flight_cols, measures, by)
 
 
 def attach(df: DataFrame, dim: DataFrame, left_key: str, dim_key: str, columns: dict[str, str],

@@ -149,7 +149,8 @@ class TableStore:
 
     def replace(self, name: str, df: DataFrame, tag: str | None = None) -> DataFrame:
         """Atomically replace the table's contents with ``df`` and return it read back."""
-        self._write(name, df, "base", tag)
+        if self._write(name, df, "base", tag):
+            return self.spark.read.schema(df.schema).parquet(*self.live_segments(name))
         return self.read(name)
 
     def link(self, name: str, paths: list[str], tag: str | None = None) -> DataFrame:

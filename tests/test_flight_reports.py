@@ -58,3 +58,21 @@ def test_quantiles_are_exact_ranks(spark, request, which):
         for q, v in ((0.5, row.p50), (0.9, row.p90), (0.99, row.p99)):
             assert v == values[max(math.ceil(q * len(values)), 1) - 1]
         assert row.p50 <= row.p90 <= row.p99
+
+
+@pytest.mark.parametrize("run,sql", [
+    (r.run_route_performance, r.ROUTE_PERFORMANCE_SQL),
+    (r.run_median_delay_by_airport, r.MEDIAN_DELAY_BY_AIRPORT_SQL),
+    (r.run_flight_outcomes_enriched, r.FLIGHT_OUTCOMES_ENRICHED_SQL),
+], ids=["route_performance", "median_delay", "enriched"])
+def test_large_dimension_plans_agree(spark, odd, run, sql):
+    """With broadcasts disabled the reports take the shuffle plans and must give the same rows."""
+    spark.conf.set("contrail.broadcast.maxBytes", "0")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    spark.conf.set("contrail.skew.hotKeyShare", "0.01")
+    try:
+        assert_matches_sql(run(spark, odd), odd, sql)
+    finally:
+        spark.conf.unset("contrail.broadcast.maxBytes")
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+        spark.conf.unset("contrail.skew.hotKeyShare")
