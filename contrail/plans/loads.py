@@ -290,9 +290,8 @@ def repeated_deliveries(landing: DataFrame) -> DataFrame:
         F.col("first.arrived_at").alias("first_arrived_at"), "lines")
     a = landing.select(*DELIVERY, "line_no", "line")
     b = landing.select(F.col("file_name").alias("first_file_name"), F.col("arrived_at").alias("first_arrived_at"),
-                       F.col("line_no").alias("b_line_no"), F.col("line").alias("b_line"))
-    pairs = cand.join(a, DELIVERY).join(
-        b, ["first_file_name", "first_arrived_at"]).where(F.col("line_no") == F.col("b_line_no"))
+                       "line_no", F.col("line").alias("b_line"))
+    pairs = cand.join(a, DELIVERY).join(b, ["first_file_name", "first_arrived_at", "line_no"])
     same = pairs.groupBy(*DELIVERY, "first_file_name", "first_arrived_at", "lines").agg(
         F.count(F.when(F.col("line") == F.col("b_line"), F.lit(1))).alias("equal_lines"))
     confirmed = same.where(F.col("equal_lines") == F.col("lines"))
