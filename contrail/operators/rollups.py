@@ -77,3 +77,15 @@ def merge_rollups(rolled: DataFrame, by: list[str], extra: dict[str, Column] | N
     for name, expr in (extra or {}).items():
         aggs.append(expr.alias(name))
     return rolled.groupBy(*by).agg(*aggs)
+
+
+def one_row_per_key(df: DataFrame, key: str) -> DataFrame:
+    """One row per non-NULL ``key``: the greatest row comparing columns in order (NULL lowest).
+
+    Unlike ``dropDuplicates``, the choice does not depend on row order, so a task
+    recomputed after a lost executor picks the same row.  Aggregates map-side.
+    """
+    others = [c for c in df.columns if c != key]
+    best = df.where(F.col(key).isNotNull()).groupBy(key).agg(
+        F.max(F.struct(*[F.col(c) for c in others])).alias("__best"))
+    return best.select(key, *[F.col(f"__best.{c}").alias(c) for c in others])

@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from contrail.functions.text import is_confirmed
+from contrail.operators.rollups import one_row_per_key
 from contrail.plans.flight_reports import attach
 from contrail.sources.tables import StarTables
 
@@ -30,7 +31,7 @@ def monthly_route_tickets(fact_booking: DataFrame, dim_date: DataFrame, dim_flig
     """(route, month_index, tickets) with month_index = year * 12 + month - 1."""
     per_day = fact_booking.where(is_confirmed() & F.col("flight_key").isNotNull()).groupBy(
         "flight_key", "booking_date_key").agg(F.coalesce(F.sum("number_of_tickets"), F.lit(0)).alias("tickets"))
-    dates = dim_date.where(F.col("date").isNotNull()).dropDuplicates(["date_key"])
+    dates = one_row_per_key(dim_date.where(F.col("date").isNotNull()).select("date_key", "date"), "date_key")
     per_day = attach(per_day, dates, "booking_date_key", "date_key", {"date": "date"})
     per_month = per_day.groupBy("flight_key", (F.year("date") * 12 + F.month("date") - 1).alias("month_index")).agg(
         F.sum("tickets").alias("tickets"))

@@ -29,6 +29,7 @@ from pyspark.sql import functions as F
 
 from contrail.functions.flight import is_on_time
 from contrail.operators.joins import broadcast_if_small
+from contrail.operators.rollups import one_row_per_key
 from contrail.plans.flight_reports import attach
 from contrail.sources.table_store import TableStore, fresh_run_root
 from contrail.sources.tables import StarTables
@@ -58,15 +59,15 @@ def flight_features(dim_flight: DataFrame, dim_airport: DataFrame, dim_aircraft:
     f = f.join(broadcast_if_small(routes), ["departure_airport_key", "arrival_airport_key"], "left")
     f = attach(f, departures, "departure_airport_key", "ap", {"departures": "dep_departures"}, "left")
     f = attach(f, departures, "arrival_airport_key", "ap", {"departures": "arr_departures"}, "left")
-    airports = dim_airport.dropDuplicates(["airport_key"])
+    airports = one_row_per_key(dim_airport.select("airport_key", "latitude", "longitude", "country"), "airport_key")
     f = attach(f, airports, "departure_airport_key", "airport_key",
                {"latitude": "dep_lat", "longitude": "dep_lon", "country": "dep_country"}, "left")
     f = attach(f, airports, "arrival_airport_key", "airport_key",
                {"latitude": "arr_lat", "longitude": "arr_lon", "country": "arr_country"}, "left")
-    slots = dim_time.dropDuplicates(["time_key"])
+    slots = one_row_per_key(dim_time.select("time_key", "hour"), "time_key")
     f = attach(f, slots, "scheduled_departure_time_key", "time_key", {"hour": "dep_hour"}, "left")
     f = attach(f, slots, "scheduled_arrival_time_key", "time_key", {"hour": "arr_hour"}, "left")
-    aircraft = dim_aircraft.dropDuplicates(["aircraft_key"])
+    aircraft = one_row_per_key(dim_aircraft, "aircraft_key")
     f = attach(f, aircraft, "aircraft_key", "aircraft_key",
                {"manufacturer": "manufacturer", "aircraft_model": "aircraft_model", "capacity": "capacity"}, "left")
     out = f.select(
