@@ -31,7 +31,8 @@ def test_segments_cover_every_customer_once(spark, sf001, scratch_dir):
 def test_forecast_matches_plain_smoothing(spark, request, which):
     folder = request.getfixturevalue(which)
     b = pd.read_parquet(f"{folder}/fact_booking.parquet")
-    d = pd.read_parquet(f"{folder}/dim_date.parquet").dropna(subset=["date"]).drop_duplicates("date_key")
+    d = pd.read_parquet(f"{folder}/dim_date.parquet").dropna(subset=["date"])
+    d = d.sort_values("date").drop_duplicates("date_key", keep="last")
     f = pd.read_parquet(f"{folder}/dim_flight.parquet")
     d = d[d.date_key.notna()]
     # pandas would match NULL keys to each other; SQL joins never do.
