@@ -51,21 +51,17 @@ def broadcast_if_small(df: DataFrame, limit: int | None = None) -> DataFrame:
 
 
 def hot_keys(df: DataFrame, key: str, share: float | None = None) -> list:
-    """Non-NULL values of ``key`` holding at least ``share`` of ``df``'s rows.
+    """Non-NULL values of ``key`` that may hold at least ``share`` of ``df``'s rows.
 
-    One aggregation pass over the key column (partial aggregation makes the hot
-    keys cheap to count).  At most ``1 / share`` keys qualify, which bounds what
-    reaches the driver.
+    One pass with Spark's frequent-items sketch (Karp, Schenker and
+    Papadimitriou): every key above the share is returned, plus possibly a few
+    that are not, which only costs a little extra salting.  At most about
+    ``1 / share`` keys come back, which bounds what reaches the driver.
     """
     if share is None:
         share = _conf(df, HOT_KEY_SHARE_CONF, DEFAULT_HOT_KEY_SHARE)
-    counts = df.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("n"))
-    total = counts.agg(F.sum("n")).first()[0] or 0
-    if total == 0:
-        return []
-    threshold = max(int(total * share), 1)
-    rows = counts.where(F.col("n") >= threshold).select(key).limit(int(1 / share) + 1).collect()
-    return [r[0] for r in rows]
+    row = df.select(key).stat.freqItems([key], support=share).first()
+    return [k for k in (row[0] if row else []) if k is not None]
 
 
 def skew_safe_join(

@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from contrail.operators.joins import skew_safe_join
+from contrail.operators.joins import hot_keys, skew_safe_join
 from contrail.plans import delays as q
 from contrail.schema import DIM_AIRPORT, DIM_FLIGHT, FACT_FLIGHT
 
@@ -71,6 +71,7 @@ def test_salted_join_equals_plain_join(spark, star):
     many = fact.unionByName(fact.where(F.col("flight_key") == 15)).unionByName(
         fact.where(F.col("flight_key") == 15))
     small = flights.select(F.col("flight_key").alias("k"), "departure_airport_key")
+    assert 15 in hot_keys(many, "flight_key", 0.2)
     spark.conf.set("contrail.broadcast.maxBytes", "0")
     spark.conf.set("contrail.skew.hotKeyShare", "0.2")
     try:
