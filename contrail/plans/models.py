@@ -128,7 +128,7 @@ def _classifier(label_rows: DataFrame, max_iter: int = 40) -> PipelineModel:
 def _binary_model(store: TableStore, model_dir: str, name: str, joined: DataFrame) -> tuple[DataFrame, PipelineModel]:
     train = store.replace(f"models.{name}_train", _label_rows(joined.where(~is_test())))
     model = _classifier(train)
-    model.write().overwrite().save(f"{model_dir}/{name}")
+    model.write().save(f"{model_dir}/{name}")
     test = _label_rows(joined.where(is_test()))
     scored = model.transform(test).select("flight_key", "label", "weight", F.col("probability").alias("score_vec"))
     stored = store.replace(f"models.{name}_test_scores", scored.select(
@@ -185,7 +185,7 @@ def departure_delay_regression(store: TableStore, model_dir: str, t: StarTables)
     gbt = GBTRegressor(featuresCol="features", labelCol="label", weightCol="weight", maxIter=40, maxDepth=5,
                        maxBins=64, seed=SEED, stepSize=0.1)
     model = Pipeline(stages=_feature_stages() + [gbt]).fit(train)
-    model.write().overwrite().save(f"{model_dir}/departure_delay")
+    model.write().save(f"{model_dir}/departure_delay")
     test = joined.where(is_test())
     pred = model.transform(test).select("n", "y_sum", "y_sq", "prediction")
     train_mean = train.agg((F.sum("y_sum") / F.sum("n")).alias("m")).first()["m"]

@@ -10,6 +10,7 @@ from contrail.schema import DIM_AIRPORT, DIM_FLIGHT, FACT_FLIGHT
 
 @pytest.fixture(scope="module")
 def star(spark):
+    # Made-up airports, flights and delays for the test.
     airports = [(1, "A1", "Alpha"), (2, "A2", "Alpha"), (3, "A3", None), (4, "A4", "Delta"), (5, "A5", "Echo"),
                 (6, "A6", "Foxtrot")]
     flights = [(10, 1), (11, 2), (12, 3), (13, 4), (14, 99), (15, 6), (15, 6)]

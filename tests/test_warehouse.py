@@ -32,6 +32,7 @@ def test_create_and_load(spark, scratch_dir):
     assert names == ['Heathrow "LHR"', 'Heathrow "LHR"', "Kennedy, Intl", "Kennedy, Intl"]
 
 
+# Deliberately broken made-up lines: text in a decimal, a short line, text in a key, an empty required code.
 @pytest.mark.parametrize("bad", [
     "1,JFK,x,y,z,notanumber,1,UTC\n",
     "1,JFK,x,y,z,1\n",
