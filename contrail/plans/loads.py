@@ -235,29 +235,52 @@ def _add_totals(old: DataFrame, new: DataFrame) -> DataFrame:
     )
 
 
-def fold_deliveries(store: TableStore, tables: StarTables, landing: DataFrame) -> DataFrame:
-    """Keep per-airport-name sums current, folding accepted fact_flight deliveries one at a time.
+def _totals_rows(sums: DataFrame) -> DataFrame:
+    return sums.select(F.lit("total").alias("kind"), "airport_name", "flight_rows", "delay_sum", "on_time_rows",
+                       F.lit(None).cast("string").alias("file_name"),
+                       F.lit(None).cast("timestamp_ntz").alias("arrived_at"))
 
-    The first run sums the stored facts.  Each delivery then replaces the totals
-    table under a tag naming the delivery, in arrived_at order; a delivery whose
-    tag already committed is skipped, so a stopped run resumes without double
-    counting.  Returns the totals as means.
+
+def _applied_rows(deliveries: DataFrame) -> DataFrame:
+    return deliveries.select(F.lit("applied").alias("kind"), F.lit(None).cast("string").alias("airport_name"),
+                             *[F.lit(None).cast("bigint").alias(c) for c in ("flight_rows", "delay_sum", "on_time_rows")],
+                             "file_name", "arrived_at")
+
+
+def fold_deliveries(store: TableStore, tables: StarTables, landing: DataFrame,
+                    deliveries_per_fold: int | None = None) -> DataFrame:
+    """Keep per-airport-name sums current by folding accepted fact_flight deliveries into them.
+
+    The stored table holds the running sums and the list of deliveries already
+    folded, so one atomic replace updates both: a stopped run resumes without
+    double counting and a rerun on the same deliveries changes nothing.  The
+    first run sums the stored facts.  Pending deliveries are folded in
+    ``arrived_at`` order, ``deliveries_per_fold`` at a time (all at once by
+    default; 1 folds them one by one).  Returns the means.
     """
     if not store.exists(TOTALS):
-        store.replace(TOTALS, _airport_sums(tables.fact_flight, tables.dim_flight, tables.dim_airport),
-                      tag="initial")
-    rows = scan_accepted(landing, "fact_flight")
-    store.replace("deliveries.fact_flight_accepted", rows, tag=f"scan-{_fingerprint(rows.select(*DELIVERY).distinct())}")
-    rows = store.read("deliveries.fact_flight_accepted")
-    deliveries = rows.groupBy(*DELIVERY).agg(F.xxhash64(*DELIVERY).alias("h")).orderBy("arrived_at", "file_name")
-    for d in deliveries.toLocalIterator():
-        tag = f"delivery-{str(d['h']).replace('-', 'm')}"
-        if store.has_tag(TOTALS, tag):
-            continue
-        one = rows.where((F.col("file_name") == d["file_name"]) & (F.col("arrived_at") == d["arrived_at"]))
-        store.replace(TOTALS, _add_totals(store.read(TOTALS),
-                                          _airport_sums(one, tables.dim_flight, tables.dim_airport)), tag=tag)
-    totals = store.read(TOTALS)
+        initial = _airport_sums(tables.fact_flight, tables.dim_flight, tables.dim_airport)
+        store.replace(TOTALS, _totals_rows(initial).unionByName(_applied_rows(
+            landing.select(*DELIVERY).limit(0))), tag="initial")
+    rows = store.replace("deliveries.fact_flight_accepted", scan_accepted(landing, "fact_flight"))
+    while True:
+        current = store.read(TOTALS)
+        applied = current.where(F.col("kind") == "applied").select(*[F.col(c).alias(f"a_{c}") for c in DELIVERY])
+        pending = rows.join(broadcast_if_small(applied), _delivery_cond(rows, applied, "a_"), "left_anti")
+        order = pending.select(*DELIVERY).distinct().orderBy("arrived_at", "file_name")
+        chunk = order.limit(deliveries_per_fold) if deliveries_per_fold else order
+        chunk = store.replace("deliveries.fold_chunk", chunk)
+        if chunk.isEmpty():
+            break
+        chosen = broadcast_if_small(chunk.select(*[F.col(c).alias(f"c_{c}") for c in DELIVERY]))
+        picked = pending.join(chosen, _delivery_cond(pending, chosen, "c_"), "left_semi")
+        old_sums = current.where(F.col("kind") == "total").drop("kind", *DELIVERY)
+        new_sums = _add_totals(old_sums, _airport_sums(picked.drop(*DELIVERY, "line_no"), tables.dim_flight,
+                                                       tables.dim_airport))
+        store.replace(TOTALS, _totals_rows(new_sums).unionByName(
+            current.where(F.col("kind") == "applied")).unionByName(_applied_rows(chunk)),
+            tag=f"fold-{_fingerprint(chunk)}")
+    totals = store.read(TOTALS).where(F.col("kind") == "total")
     return totals.select(
         "airport_name",
         (F.col("delay_sum") / F.col("flight_rows")).cast("double").alias("average_total_delay"),

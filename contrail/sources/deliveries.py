@@ -108,7 +108,10 @@ def checked_lines(landing: DataFrame) -> DataFrame:
     Columns: file_name, arrived_at, table_name, line_no, fields, reason, column_name.
     Lines of a table outside the delivered star-schema tables are all ``field_count``.
     """
-    data = landing.where(F.col("line_no") > 1).withColumn("fields", split_fields(F.col("line")))
+    # Split each line once: ``fields`` comes out of a one-element explode, so later
+    # conditions on it cannot be pushed below and re-run the split per reference.
+    data = landing.where(F.col("line_no") > 1).select(
+        "*", F.explode(F.array(split_fields(F.col("line")))).alias("fields"))
     reason = F.lit("field_count")
     column = F.lit(None).cast("string")
     for table in reversed(DELIVERED_TABLES):

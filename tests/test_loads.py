@@ -165,3 +165,21 @@ def test_late_and_repeated_reports(spark, request, which):
     assert_matches_sql(loads.run_late_delivery_report(spark, folder), folder, loads.LATE_DELIVERY_REPORT_SQL)
     assert_matches_sql(loads.run_repeated_delivery_report(spark, folder), folder,
                        loads.REPEATED_DELIVERY_REPORT_SQL)
+
+
+def test_folding_in_steps_and_again_changes_nothing(spark, odd, scratch_dir):
+    from contrail.plans.delays import airport_performance
+    from tests.oracle import assert_same_rows
+
+    t = StarTables(spark, odd)
+    landing = read_landing(spark, odd)
+    times = sorted({r.arrived_at for r in landing.where(F.col("table_name") == "fact_flight")
+                    .select("arrived_at").distinct().collect()})
+    store = TableStore(spark, scratch_dir)
+    loads.fold_deliveries(store, t, landing.where(F.col("arrived_at") < times[len(times) // 2]),
+                          deliveries_per_fold=1)
+    loads.fold_deliveries(store, t, landing, deliveries_per_fold=2)
+    again = loads.fold_deliveries(store, t, landing)
+    scanned = loads.scan_accepted(landing, "fact_flight").drop("file_name", "arrived_at", "line_no")
+    full = airport_performance(t.fact_flight.unionByName(scanned), t.dim_flight, t.dim_airport)
+    assert_same_rows(again, full.toPandas())
