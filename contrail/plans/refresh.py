@@ -28,6 +28,7 @@ from contrail.plans.delays import (
 )
 from contrail.sources.catalog import register_folder, register_stored
 from contrail.sources.table_store import TableStore, fresh_run_root
+from contrail.session import build_session
 from contrail.sources.tables import StarTables
 
 
@@ -217,7 +218,7 @@ def main(argv: list[str] | None = None) -> None:
     args = parser.parse_args(argv)
     if args.step not in STEPS:
         raise ValueError("step must be 1, 2 or 3")
-    spark = SparkSession.builder.appName(f"delay-refresh-step-{args.step}").getOrCreate()
+    spark = build_session(f"delay-refresh-step-{args.step}")
     try:
         run_step(args.step, spark, StarTables(spark, args.tables), TableStore(spark, args.warehouse), args.suffix)
     finally:
