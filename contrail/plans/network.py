@@ -39,25 +39,29 @@ def route_edges(dim_flight: DataFrame, dim_airport: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- fewest legs
 
 def route_network_hops(store: TableStore, dim_flight: DataFrame, dim_airport: DataFrame) -> DataFrame:
-    """Breadth-first search from every airport at once; one round per extra leg."""
+    """Breadth-first search from every airport at once; one round per extra leg.
+
+    Each round extends only the pairs first reached in the round before, drops
+    pairs already reached, and appends the new ones to the stored result, so a
+    round writes its new pairs only.
+    """
     edges = store.replace("network.edges", route_edges(dim_flight, dim_airport).drop("weight"))
     step = broadcast_if_small(edges.select(F.col("src").alias("via"), F.col("dst").alias("next")))
-    reached = store.replace("network.reached", edges.select(
+    frontier = store.replace("network.reached", edges.select(
         F.col("src").alias("origin_airport_key"), F.col("dst").alias("destination_airport_key"),
         F.lit(1).alias("hops")))
-    frontier = reached
     hops = 1
     while not frontier.isEmpty():
         hops += 1
         candidates = frontier.join(step, frontier["destination_airport_key"] == step["via"]).select(
             "origin_airport_key", F.col("next").alias("destination_airport_key")).where(
             F.col("origin_airport_key") != F.col("destination_airport_key")).distinct()
-        new = candidates.join(reached, ["origin_airport_key", "destination_airport_key"], "left_anti").withColumn(
-            "hops", F.lit(hops))
-        store.replace("network.frontier", new, tag=f"hop-{hops}")
-        frontier = store.read("network.frontier")
-        reached = store.replace("network.reached", reached.unionByName(frontier))
-    return reached.select("origin_airport_key", "destination_airport_key", F.col("hops").cast("int"))
+        reached = store.read("network.reached").select("origin_airport_key", "destination_airport_key")
+        new = candidates.join(reached, ["origin_airport_key", "destination_airport_key"], "left_anti")
+        frontier = store.replace("network.frontier", new.withColumn("hops", F.lit(hops)))
+        store.append("network.reached", frontier)
+    return store.read("network.reached").select(
+        "origin_airport_key", "destination_airport_key", F.col("hops").cast("int"))
 
 
 # ---------------------------------------------------------------- PageRank

@@ -16,7 +16,7 @@ from contrail.operators.joins import broadcast_if_small
 from contrail.schema import FACT_FLIGHT
 from contrail.sources.table_store import TableStore, fresh_run_root
 from contrail.sources.tables import StarTables
-from contrail.streaming.common import run_to_completion, stream_parquet, upsert_by_key
+from contrail.streaming.common import batch_tag, run_to_completion, stream_parquet, upsert_by_key
 
 SUMS = "airport_delay_sums_stream"
 
@@ -42,7 +42,7 @@ def start(spark: SparkSession, facts_path: str, tables: StarTables, store: Table
     facts = stream_parquet(spark, facts_path, FACT_FLIGHT, max_files_per_trigger)
     sums = airport_sums_stream(facts, tables.dim_flight, tables.dim_airport)
     writer = sums.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(
-        lambda batch, batch_id: upsert_by_key(store, SUMS, batch, ["airport_name"], batch_id))
+        lambda batch, batch_id: upsert_by_key(store, SUMS, batch, ["airport_name"], batch_tag(checkpoint, batch_id)))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
     return writer.start()
 

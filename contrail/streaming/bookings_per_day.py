@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from contrail.schema import FACT_BOOKING
 from contrail.sources.table_store import TableStore, fresh_run_root
-from contrail.streaming.common import run_to_completion, stream_parquet, upsert_by_key
+from contrail.streaming.common import batch_tag, run_to_completion, stream_parquet, upsert_by_key
 
 PER_DAY = "bookings_per_day_stream"
 
@@ -30,7 +30,8 @@ def start(spark: SparkSession, bookings_path: str, store: TableStore, checkpoint
     bookings = stream_parquet(spark, bookings_path, FACT_BOOKING, max_files_per_trigger)
     writer = bookings_per_day_stream(bookings).writeStream.outputMode("update").option(
         "checkpointLocation", checkpoint).foreachBatch(
-        lambda batch, batch_id: upsert_by_key(store, PER_DAY, batch, ["booking_date_key"], batch_id))
+        lambda batch, batch_id: upsert_by_key(store, PER_DAY, batch, ["booking_date_key"],
+                                              batch_tag(checkpoint, batch_id)))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
     return writer.start()
 

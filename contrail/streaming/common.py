@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -26,9 +27,13 @@ def stream_parquet(spark: SparkSession, path: str, schema: T.StructType,
     return reader.parquet(path)
 
 
-def upsert_by_key(store: TableStore, table: str, updates: DataFrame, keys: list[str], batch_id: int) -> None:
-    """Replace the rows of ``table`` whose keys appear in ``updates`` (NULL-safe), once per batch id."""
-    tag = f"batch-{batch_id}"
+def batch_tag(checkpoint: str, batch_id: int) -> str:
+    """Names one micro-batch of one query: its checkpoint (hashed) and batch id."""
+    return f"cp{hashlib.sha1(checkpoint.encode('utf-8')).hexdigest()[:12]}-batch-{batch_id}"
+
+
+def upsert_by_key(store: TableStore, table: str, updates: DataFrame, keys: list[str], tag: str) -> None:
+    """Replace the rows of ``table`` whose keys appear in ``updates`` (NULL-safe), once per tag."""
     if store.has_tag(table, tag):
         return
     if not store.exists(table):

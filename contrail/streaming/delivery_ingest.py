@@ -22,7 +22,7 @@ from contrail.schema import DELIVERED_TABLES
 from contrail.sources.deliveries import as_timestamp
 from contrail.sources.table_store import TableStore, fresh_run_root
 from contrail.sources.tables import LANDING_CSV
-from contrail.streaming.common import run_to_completion, stream_parquet
+from contrail.streaming.common import batch_tag, run_to_completion, stream_parquet
 
 PENDING = "ingest.pending_lines"
 
@@ -33,9 +33,8 @@ def _pending(store: TableStore, spark: SparkSession) -> DataFrame:
     return spark.createDataFrame([], LANDING_CSV)
 
 
-def ingest_batch(store: TableStore, batch: DataFrame, batch_id: int) -> None:
-    """Add a micro-batch of lines, load every delivery that is now complete."""
-    tag = f"batch-{batch_id}"
+def ingest_batch(store: TableStore, batch: DataFrame, tag: str) -> None:
+    """Add a micro-batch of lines (named by ``tag``), load every delivery that is now complete."""
     if store.has_tag(PENDING, tag):
         return
     lines = _pending(store, batch.sparkSession).unionByName(batch.select(*LANDING_CSV.fieldNames()))
@@ -59,7 +58,7 @@ def start(spark: SparkSession, landing_path: str, store: TableStore, checkpoint:
           max_files_per_trigger: int | None = None, available_now: bool = True):
     lines = stream_parquet(spark, landing_path, LANDING_CSV, max_files_per_trigger)
     writer = lines.writeStream.option("checkpointLocation", checkpoint).foreachBatch(
-        lambda batch, batch_id: ingest_batch(store, batch, batch_id))
+        lambda batch, batch_id: ingest_batch(store, batch, batch_tag(checkpoint, batch_id)))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
     return writer.start()
 
