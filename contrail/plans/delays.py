@@ -81,7 +81,7 @@ def airport_metrics(delays_with_names: DataFrame, drop_null_name: bool = False)
     )
 
 
-def _rolled_departures(fact_flight: DataFrame, dim_flight: DataFrame, dim_airport: DataFrame,
+def departure_measures(fact_flight: DataFrame, dim_flight: DataFrame, dim_airport: DataFrame,
                        measures=None) -> DataFrame:
     """Pre-aggregated measures per departure airport key, joined to the airport (name kept)."""
     with_flight = measures_by_flight(fact_flight, dim_flight, ["departure_airport_key"], measures)
@@ -96,7 +96,7 @@ def airport_performance(fact_flight: DataFrame, dim_flight: DataFrame, dim_airpo
     Equal to ``airport_metrics(delays_with_airports(flight_delays(...)))`` but
     only partial sums cross a shuffle (see ``measures_by_flight``).
     """
-    joined = _rolled_departures(fact_flight, dim_flight, dim_airport)
+    joined = departure_measures(fact_flight, dim_flight, dim_airport)
     if drop_null_name:
         joined = joined.where(F.col("airport_name").isNotNull())
     return merge_rollups(joined, ["airport_name"]).select(*STEP3_COLUMNS)
@@ -115,7 +115,7 @@ def departure_delay_ranking(fact_flight: DataFrame, dim_flight: DataFrame, dim_a
         "dep_sum": F.sum("departure_delay").cast("bigint"),
         "dep_n": F.count("departure_delay"),
     }
-    joined = _rolled_departures(fact_flight, dim_flight, dim_airport, measures)
+    joined = departure_measures(fact_flight, dim_flight, dim_airport, measures)
     if drop_null_name:
         joined = joined.where(F.col("airport_name").isNotNull())
     ranked = joined.groupBy("airport_name").agg(

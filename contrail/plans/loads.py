@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from contrail.operators.joins import broadcast_if_small
-from contrail.plans.delays import _rolled_departures
+from contrail.plans.delays import departure_measures
 from contrail.schema import DELIVERED_TABLES, STAR_SCHEMA
 from contrail.sources.deliveries import (
     DELIVERY,
@@ -217,7 +217,7 @@ TOTALS = "airport_delay_totals"
 
 
 def _airport_sums(facts: DataFrame, dim_flight: DataFrame, dim_airport: DataFrame) -> DataFrame:
-    joined = _rolled_departures(facts, dim_flight, dim_airport)
+    joined = departure_measures(facts, dim_flight, dim_airport)
     return joined.groupBy("airport_name").agg(
         F.sum("rows").cast("bigint").alias("flight_rows"),
         F.sum("delay_sum").cast("bigint").alias("delay_sum"),
