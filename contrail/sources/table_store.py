@@ -153,6 +153,17 @@ class TableStore:
             return self.spark.read.schema(df.schema).parquet(*self.live_segments(name))
         return self.read(name)
 
+    def compact(self, name: str, files: int | None = None) -> DataFrame:
+        """Rewrite the current contents as one new base of about ``files`` files.
+
+        Appends leave one segment each; compaction folds them into a single base so
+        readers list and open fewer, larger files.  It is an ordinary atomic replace
+        (no shuffle: partitions are only merged), so readers see the table
+        unchanged throughout.
+        """
+        current = self.read(name)
+        return self.replace(name, current.coalesce(files) if files else current)
+
     def link(self, name: str, paths: list[str], tag: str | None = None) -> DataFrame:
         """Make existing Parquet ``paths`` the table's contents without copying them.
 

@@ -47,3 +47,14 @@ def test_link_reads_existing_files_without_copying(spark, sf0001, scratch_dir):
     store.append("dim_aircraft", linked.limit(1))
     assert store.read("dim_aircraft").count() == linked.count() + 1
     assert not any(p.endswith("dim_aircraft.parquet") and "link" in p for p in os.listdir(scratch_dir))
+
+
+def test_compact_keeps_rows_and_folds_segments(spark, scratch_dir):
+    store = TableStore(spark, scratch_dir)
+    store.replace("t", spark.range(10))
+    for i in range(3):
+        store.append("t", spark.range(100 + i, 101 + i))
+    assert len(store.live_segments("t")) == 4
+    compacted = store.compact("t", files=1)
+    assert len(store.live_segments("t")) == 1
+    assert sorted(r.id for r in compacted.collect()) == list(range(10)) + [100, 101, 102]
