@@ -113,9 +113,13 @@ def scan_accepted(landing: DataFrame, table: str) -> DataFrame:
 # ---------------------------------------------------------------- dimension upserts
 
 def _latest_per_key(candidates: DataFrame, key: str, columns: list[str]) -> DataFrame:
-    """For each non-NULL key, the candidate with the latest arrival, then the highest line number."""
+    """For each non-NULL key, the candidate with the latest arrival, then the highest line number.
+
+    The file name (then the values) only break ties between deliveries that arrived at the same time.
+    """
     best = candidates.where(F.col(key).isNotNull()).groupBy(key).agg(
-        F.max(F.struct("arrived_at", "line_no", *[F.col(c).alias(f"v_{c}") for c in columns])).alias("b"))
+        F.max(F.struct("arrived_at", "line_no", "file_name", *[F.col(c).alias(f"v_{c}") for c in columns]))
+        .alias("b"))
     return best.select(*[F.col(f"b.v_{c}").alias(c) for c in columns])
 
 
@@ -156,15 +160,19 @@ HISTORY_COLUMNS = STAR_SCHEMA["dim_customer"].fieldNames()
 
 
 def customer_versions(rows: DataFrame) -> DataFrame:
-    """Versions from rows ordered per key by (arrived_at, line_no): a row equal to the previous one is no version."""
-    order = Window.partitionBy("customer_key").orderBy("arrived_at", "line_no")
+    """Versions from rows ordered per key by (arrived_at, line_no, file_name); a row equal to the previous one is no version.
+
+    The file name only breaks ties between deliveries that arrived at the same time, so the
+    order, and with it the versions, never depends on how rows happen to be partitioned.
+    """
+    order = Window.partitionBy("customer_key").orderBy("arrived_at", "line_no", "file_name")
     same_as_prev = reduce(lambda a, b: a & b, [
         F.col(c).eqNullSafe(F.lag(c).over(order)) for c in HISTORY_COLUMNS
     ])
     first = F.row_number().over(order) == 1
     versions = rows.where(F.col("customer_key").isNotNull()).withColumn(
         "is_version", first | ~same_as_prev).where("is_version")
-    nxt = Window.partitionBy("customer_key").orderBy("arrived_at", "line_no")
+    nxt = Window.partitionBy("customer_key").orderBy("arrived_at", "line_no", "file_name")
     return versions.select(
         *HISTORY_COLUMNS,
         F.col("arrived_at").alias("valid_from"),
@@ -185,20 +193,20 @@ def merge_customer_history(store: TableStore, landing: DataFrame, history: str =
         if not store.exists(history):
             store.replace(history, customer_versions(accepted_rows(
                 checked_lines(lines), delivery_status(lines), "dim_customer").select(
-                *HISTORY_COLUMNS, "arrived_at", "line_no")))
+                *HISTORY_COLUMNS, "arrived_at", "line_no", "file_name")))
         return store.read(history)
     checked = checked_lines(lines)
     status = delivery_status(lines, checked)
     tag = _fingerprint(status.select(*DELIVERY))
     new_rows = accepted_rows(checked, status, "dim_customer").where(F.col("customer_key").isNotNull()).select(
-        *HISTORY_COLUMNS, "arrived_at", "line_no")
+        *HISTORY_COLUMNS, "arrived_at", "line_no", "file_name")
     if store.exists(history):
         old = store.read(history)
         touched = broadcast_if_small(new_rows.select(F.col("customer_key").alias("t_key")).distinct())
         affected = old.join(touched, old["customer_key"] == touched["t_key"], "left_semi")
         untouched = old.join(touched, old["customer_key"] == touched["t_key"], "left_anti")
         replay = affected.select(*HISTORY_COLUMNS, F.col("valid_from").alias("arrived_at"),
-                                 F.lit(0).cast("bigint").alias("line_no"))
+                                 F.lit(0).cast("bigint").alias("line_no"), F.lit("").alias("file_name"))
         merged = untouched.unionByName(customer_versions(replay.unionByName(new_rows)))
     else:
         merged = customer_versions(new_rows)
