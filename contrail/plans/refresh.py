@@ -78,6 +78,25 @@ GROUP BY a.airport_name
 """
 
 
+DEPARTURE_DELAY_RANKING_TEXT = """
+SELECT a.airport_name, CAST(AVG(f.departure_delay) AS DOUBLE) AS average_departure_delay
+FROM IDENTIFIER(:fact_flight) AS f
+JOIN IDENTIFIER(:dim_flight) AS df ON f.flight_key = df.flight_key
+JOIN IDENTIFIER(:dim_airport) AS a ON df.departure_airport_key = a.airport_key
+GROUP BY a.airport_name
+ORDER BY average_departure_delay DESC NULLS LAST, a.airport_name ASC NULLS FIRST
+"""
+
+
+def departure_delay_ranking_sql(spark: SparkSession, fact_flight: str, dim_flight: str,
+                                dim_airport: str) -> DataFrame:
+    """The departure-delay ranking from SQL text over tables or views bound by name."""
+    return spark.sql(
+        DEPARTURE_DELAY_RANKING_TEXT,
+        args={"fact_flight": fact_flight, "dim_flight": dim_flight, "dim_airport": dim_airport},
+    )
+
+
 def airport_performance_sql(spark: SparkSession, fact_flight: str, dim_flight: str, dim_airport: str) -> DataFrame:
     """The flagship from SQL text; the three arguments are (possibly qualified) table names."""
     return spark.sql(

@@ -61,3 +61,13 @@ def test_command_line_steps_in_fresh_processes(spark, sf0001, scratch_dir):
     _run_command_line_steps(sf0001, scratch_dir)
     result = TableStore(spark, scratch_dir).read("etl_step_3_airport_performance_spark")
     assert_matches_sql(result, sf0001, delays.AIRPORT_PERFORMANCE_SQL)
+
+
+def test_ranking_sql_over_temp_views(spark, odd):
+    from contrail.sources.catalog import register_frame
+
+    t = StarTables(spark, odd)
+    for name in ("fact_flight", "dim_flight", "dim_airport"):
+        register_frame(f"v_{name}", t.table(name))
+    ranked = refresh.departure_delay_ranking_sql(spark, "v_fact_flight", "v_dim_flight", "v_dim_airport")
+    assert_matches_sql(ranked, odd, delays.DEPARTURE_DELAY_RANKING_SQL, ordered=True)
