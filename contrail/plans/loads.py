@@ -224,7 +224,7 @@ def merge_customer_history(store: TableStore, landing: DataFrame, history: str =
 TOTALS = "airport_delay_totals"
 
 
-def _airport_sums(facts: DataFrame, dim_flight: DataFrame, dim_airport: DataFrame) -> DataFrame:
+def airport_sums(facts: DataFrame, dim_flight: DataFrame, dim_airport: DataFrame) -> DataFrame:
     joined = departure_measures(facts, dim_flight, dim_airport)
     return joined.groupBy("airport_name").agg(
         F.sum("rows").cast("bigint").alias("flight_rows"),
@@ -233,7 +233,7 @@ def _airport_sums(facts: DataFrame, dim_flight: DataFrame, dim_airport: DataFram
     )
 
 
-def _add_totals(old: DataFrame, new: DataFrame) -> DataFrame:
+def add_totals(old: DataFrame, new: DataFrame) -> DataFrame:
     a, b = old.alias("a"), new.alias("b")
     both = a.join(b, F.col("a.airport_name").eqNullSafe(F.col("b.airport_name")), "full_outer")
     return both.select(
@@ -267,7 +267,7 @@ def fold_deliveries(store: TableStore, tables: StarTables, landing: DataFrame,
     default; 1 folds them one by one).  Returns the means.
     """
     if not store.exists(TOTALS):
-        initial = _airport_sums(tables.fact_flight, tables.dim_flight, tables.dim_airport)
+        initial = airport_sums(tables.fact_flight, tables.dim_flight, tables.dim_airport)
         store.replace(TOTALS, _totals_rows(initial).unionByName(_applied_rows(
             landing.select(*DELIVERY).limit(0))), tag="initial")
     rows = store.replace("deliveries.fact_flight_accepted", scan_accepted(landing, "fact_flight"))
@@ -283,7 +283,7 @@ def fold_deliveries(store: TableStore, tables: StarTables, landing: DataFrame,
         chosen = broadcast_if_small(chunk.select(*[F.col(c).alias(f"c_{c}") for c in DELIVERY]))
         picked = pending.join(chosen, _delivery_cond(pending, chosen, "c_"), "left_semi")
         old_sums = current.where(F.col("kind") == "total").drop("kind", *DELIVERY)
-        new_sums = _add_totals(old_sums, _airport_sums(picked.drop(*DELIVERY, "line_no"), tables.dim_flight,
+        new_sums = add_totals(old_sums, airport_sums(picked.drop(*DELIVERY, "line_no"), tables.dim_flight,
                                                        tables.dim_airport))
         store.replace(TOTALS, _totals_rows(new_sums).unionByName(
             current.where(F.col("kind") == "applied")).unionByName(_applied_rows(chunk)),

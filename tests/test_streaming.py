@@ -94,3 +94,21 @@ def test_streaming_ingest_equals_batch_load(spark, request, which, scratch_dir):
     for table in DELIVERED_TABLES:
         a, b = store.read(table), batch_store.read(table)
         assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0, table
+
+
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_streaming_fold_plan_with_restart(spark, request, which, scratch_dir):
+    """The plan for a flight dimension too large to broadcast gives the same sums."""
+    folder = request.getfixturevalue(which)
+    files = _split(f"{folder}/fact_flight.parquet", f"{scratch_dir}/all", 5)
+    live = f"{scratch_dir}/live"
+    tables = StarTables(spark, folder)
+    store = TableStore(spark, f"{scratch_dir}/store")
+    _move_in(files[:2], live)
+    run_to_completion(sap.start(spark, live, tables, store, f"{scratch_dir}/cp", max_files_per_trigger=1,
+                                stateful=False))
+    _move_in(files[2:], live)
+    run_to_completion(sap.start(spark, live, tables, store, f"{scratch_dir}/cp", max_files_per_trigger=1,
+                                stateful=False))
+    want = airport_performance(tables.fact_flight, tables.dim_flight, tables.dim_airport)
+    assert_same_rows(sap.current_metrics(store), want.toPandas())
