@@ -401,3 +401,60 @@ FROM (SELECT *, ROW_NUMBER() OVER (
       FROM fact_booking WHERE booking_key IS NOT NULL)
 WHERE rn = 1
 """
+
+
+# ---------------------------------------------------------------- cohorts
+
+def booking_cohort_retention(fact_booking: DataFrame, dim_date: DataFrame) -> DataFrame:
+    """Share of each monthly cohort of customers that books again in each later month.
+
+    A customer's cohort is the month of their first confirmed booking (by the
+    booking date's calendar month, through ``dim_date``); a customer is active in
+    a month with at least one confirmed booking.  One row per cohort month and
+    months since the cohort with any active customer: ``active_customers``,
+    ``cohort_customers`` and ``retention`` = active / cohort size.  Everything is
+    aggregated per (customer, month) first, so a frequent customer is one row
+    per month.
+    """
+    per_day = confirmed(fact_booking).where(F.col("customer_key").isNotNull()).groupBy(
+        "customer_key", "booking_date_key").agg(F.count(F.lit(1)).alias("n"))
+    dated = attach(per_day, dim_date, "booking_date_key", "date_key", {"date": "date"})
+    active = dated.where(F.col("date").isNotNull()).select(
+        "customer_key", (F.year("date") * 12 + F.month("date") - 1).alias("month_index")).distinct()
+    first = active.groupBy("customer_key").agg(F.min("month_index").alias("cohort_index"))
+    joined = active.join(first, "customer_key")
+    sizes = first.groupBy("cohort_index").agg(F.count(F.lit(1)).alias("cohort_customers"))
+    counts = joined.groupBy("cohort_index", (F.col("month_index") - F.col("cohort_index")).alias("months_since")) \
+        .agg(F.count(F.lit(1)).alias("active_customers"))
+    out = counts.join(broadcast_if_small(sizes), "cohort_index")
+    year = F.floor(F.col("cohort_index") / 12)
+    return out.select(
+        F.format_string("%04d%02d", year.cast("int"), (F.col("cohort_index") - year * 12 + 1).cast("int"))
+        .alias("cohort_month"),
+        F.col("months_since").cast("int"),
+        F.col("active_customers").cast("bigint"),
+        F.col("cohort_customers").cast("bigint"),
+        (F.col("active_customers") / F.col("cohort_customers")).cast("double").alias("retention"),
+    )
+
+
+def run_booking_cohort_retention(spark: SparkSession, folder: str) -> DataFrame:
+    t = StarTables(spark, folder)
+    return booking_cohort_retention(t.fact_booking, t.dim_date)
+
+
+BOOKING_COHORT_RETENTION_SQL = """
+WITH active AS (
+    SELECT DISTINCT b.customer_key, year(d.date) * 12 + month(d.date) - 1 AS m
+    FROM fact_booking b JOIN dim_date d ON b.booking_date_key = d.date_key
+    WHERE lower(trim(b.booking_status)) = 'confirmed' AND b.customer_key IS NOT NULL AND d.date IS NOT NULL),
+first AS (SELECT customer_key, MIN(m) AS c FROM active GROUP BY customer_key),
+sizes AS (SELECT c, COUNT(*) AS cohort_customers FROM first GROUP BY c)
+SELECT printf('%04d%02d', CAST(floor(a_c / 12) AS INTEGER), CAST(a_c - floor(a_c / 12) * 12 + 1 AS INTEGER))
+           AS cohort_month,
+       CAST(since AS INTEGER) AS months_since, active_customers, cohort_customers,
+       active_customers / cohort_customers AS retention
+FROM (SELECT f.c AS a_c, a.m - f.c AS since, COUNT(*) AS active_customers
+      FROM active a JOIN first f ON a.customer_key = f.customer_key GROUP BY 1, 2) x
+JOIN sizes s ON s.c = x.a_c
+"""

@@ -148,3 +148,45 @@ bfs(origin, dest, hops) USING KEY (origin, dest) AS (
 SELECT origin AS origin_airport_key, dest AS destination_airport_key, CAST(MIN(hops) AS INTEGER) AS hops
 FROM bfs GROUP BY 1, 2
 """
+
+
+# ---------------------------------------------------------------- connectivity
+
+def airport_connectivity(dim_flight: DataFrame, dim_airport: DataFrame) -> DataFrame:
+    """Per airport on the scheduled network: distinct destinations and origins, departures and arrivals.
+
+    Uses the same edges as the other network reports (known, different, non-NULL
+    airports); departures and arrivals count scheduled flight rows.
+    """
+    edges = route_edges(dim_flight, dim_airport)
+    out = edges.groupBy(F.col("src").alias("airport_key")).agg(
+        F.count(F.lit(1)).alias("destinations"), F.sum("weight").alias("scheduled_departures"))
+    inc = edges.groupBy(F.col("dst").alias("airport_key")).agg(
+        F.count(F.lit(1)).alias("origins"), F.sum("weight").alias("scheduled_arrivals"))
+    both = out.join(inc, "airport_key", "full_outer")
+    return both.select(
+        F.col("airport_key").cast("bigint"),
+        *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c)
+          for c in ("destinations", "origins", "scheduled_departures", "scheduled_arrivals")],
+    )
+
+
+def run_airport_connectivity(spark: SparkSession, folder: str) -> DataFrame:
+    t = StarTables(spark, folder)
+    return airport_connectivity(t.dim_flight, t.dim_airport)
+
+
+AIRPORT_CONNECTIVITY_SQL = """
+WITH legs AS (
+    SELECT d.departure_airport_key AS src, d.arrival_airport_key AS dst
+    FROM dim_flight d
+    WHERE d.departure_airport_key IS NOT NULL AND d.arrival_airport_key IS NOT NULL
+      AND d.departure_airport_key <> d.arrival_airport_key
+      AND d.departure_airport_key IN (SELECT airport_key FROM dim_airport)
+      AND d.arrival_airport_key IN (SELECT airport_key FROM dim_airport)),
+o AS (SELECT src AS k, COUNT(DISTINCT dst) AS destinations, COUNT(*) AS scheduled_departures FROM legs GROUP BY 1),
+i AS (SELECT dst AS k, COUNT(DISTINCT src) AS origins, COUNT(*) AS scheduled_arrivals FROM legs GROUP BY 1)
+SELECT COALESCE(o.k, i.k) AS airport_key, COALESCE(destinations, 0) AS destinations, COALESCE(origins, 0) AS origins,
+       COALESCE(scheduled_departures, 0) AS scheduled_departures, COALESCE(scheduled_arrivals, 0) AS scheduled_arrivals
+FROM o FULL OUTER JOIN i ON o.k = i.k
+"""
