@@ -16,6 +16,7 @@ from that step gives the same tables.
 from __future__ import annotations
 
 import argparse
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -107,13 +108,17 @@ def airport_performance_sql(spark: SparkSession, fact_flight: str, dim_flight: s
 
 def sql_refresh(spark: SparkSession, store: TableStore, fact_flight: str, dim_flight: str,
                 dim_airport: str, suffix: str = "_sql") -> DataFrame:
-    """Run the three SQL steps, each replacing its stored table; returns step 3's table."""
+    """Run the three SQL steps, each replacing its stored table; returns step 3's table.
+
+    Each step reads the table the step before stored, through a view named for this run.
+    """
     t1, t2, t3 = step_tables(suffix)
+    token = uuid.uuid4().hex[:8]
     store.replace(t1, spark.sql(STEP_1_SQL, args={"fact_flight": fact_flight}))
-    v1 = register_stored(spark, store, t1)
+    v1 = register_stored(spark, store, t1, f"{t1}_{token}")
     store.replace(t2, spark.sql(STEP_2_SQL, args={"step_1": v1, "dim_flight": dim_flight,
                                                   "dim_airport": dim_airport}))
-    v2 = register_stored(spark, store, t2)
+    v2 = register_stored(spark, store, t2, f"{t2}_{token}")
     return store.replace(t3, spark.sql(STEP_3_SQL, args={"step_2": v2}))
 
 
@@ -175,9 +180,14 @@ def store_query_result(store: TableStore, destination: str, result: DataFrame) -
 
 # ---------------------------------------------------------------- runners over a table folder
 
+def _run_names(prefix: str) -> str:
+    return f"{prefix}_{uuid.uuid4().hex[:8]}"
+
+
 def run_sql_delay_refresh(spark: SparkSession, folder: str) -> DataFrame:
     store = TableStore(spark, fresh_run_root(spark, "sql_delay_refresh"))
-    names = register_folder(spark, folder, ["fact_flight", "dim_flight", "dim_airport"])
+    names = register_folder(spark, folder, ["fact_flight", "dim_flight", "dim_airport"],
+                            database=_run_names("airline"))
     return sql_refresh(spark, store, names["fact_flight"], names["dim_flight"], names["dim_airport"])
 
 
@@ -206,7 +216,8 @@ def run_frame_api_delay_refresh(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def run_airport_performance_sql_text(spark: SparkSession, folder: str) -> DataFrame:
-    names = register_folder(spark, folder, ["fact_flight", "dim_flight", "dim_airport"], database="airline")
+    names = register_folder(spark, folder, ["fact_flight", "dim_flight", "dim_airport"],
+                            database=_run_names("airline"))
     return airport_performance_sql(spark, names["fact_flight"], names["dim_flight"], names["dim_airport"])
 
 
