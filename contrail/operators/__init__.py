@@ -1,21 +1,29 @@
-"""Join and aggregation building blocks that keep plans safe at scale.
+"""Join, aggregation and ranking building blocks that keep plans safe at scale.
 
 - ``broadcast_if_small``: broadcast a side only when the optimizer's size estimate is
   under a limit; otherwise leave the join to a shuffle (and AQE).
-- ``skew_safe_join``: a per-row join that splits hot keys of the large side over
+- ``skew_safe_join``: a row-level join that spreads hot keys of the large side over
   several tasks by salting, replicating only those keys of the small side.
-- ``flight_rollup``: pre-aggregate operated flights per flight before any
-  dimension join, which removes the hot-key skew of the fact table.
+- ``measures_by_flight`` / ``flight_rollup``: sum operated flights per scheduled
+  flight before any dimension join, which removes the fact table's hot-key skew.
+- ``value_positions`` / ``group_medians``: exact ranks within groups without
+  placing a whole group in one task.
+- ``one_row_per_key``: a deterministic choice of one row per key.
 """
 
 from contrail.operators.joins import broadcast_if_small, estimated_size, hot_keys, skew_safe_join
-from contrail.operators.rollups import flight_rollup, merge_rollups
+from contrail.operators.ranks import group_medians, value_positions
+from contrail.operators.rollups import flight_rollup, measures_by_flight, merge_rollups, one_row_per_key
 
 __all__ = [
     "broadcast_if_small",
     "estimated_size",
     "flight_rollup",
+    "group_medians",
     "hot_keys",
+    "measures_by_flight",
     "merge_rollups",
+    "one_row_per_key",
     "skew_safe_join",
+    "value_positions",
 ]
