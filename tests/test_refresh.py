@@ -46,7 +46,8 @@ def test_invalid_step_writes_nothing(spark, sf001, scratch_dir):
 def _run_command_line_steps(sf0001, scratch_dir):
     """Each step runs in its own Spark application and reads what the step before stored."""
     root = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
-    env = {**os.environ, "PYTHONPATH": root}
+    env = {**os.environ, "PYTHONPATH": root,
+           "PYSPARK_SUBMIT_ARGS": "--conf spark.ui.enabled=false --conf spark.sql.shuffle.partitions=8 pyspark-shell"}
     for step in (1, 2, 3):
         done = subprocess.run([sys.executable, "-m", "contrail.plans.refresh", "--tables", sf0001,
                                "--warehouse", scratch_dir, "--step", str(step)], env=env, capture_output=True,
