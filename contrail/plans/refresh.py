@@ -180,14 +180,16 @@ def store_query_result(store: TableStore, destination: str, result: DataFrame) -
 
 # ---------------------------------------------------------------- runners over a table folder
 
-def _run_names(prefix: str) -> str:
-    return f"{prefix}_{uuid.uuid4().hex[:8]}"
+def _register_run_tables(spark: SparkSession, folder: str) -> dict[str, str]:
+    """Bind the run's input tables under qualified names of its own (global temporary views)."""
+    database = spark.conf.get("spark.sql.globalTempDatabase", "global_temp")
+    return register_folder(spark, folder, ["fact_flight", "dim_flight", "dim_airport"], database=database,
+                           suffix=f"_{uuid.uuid4().hex[:8]}")
 
 
 def run_sql_delay_refresh(spark: SparkSession, folder: str) -> DataFrame:
     store = TableStore(spark, fresh_run_root(spark, "sql_delay_refresh"))
-    names = register_folder(spark, folder, ["fact_flight", "dim_flight", "dim_airport"],
-                            database=_run_names("airline"))
+    names = _register_run_tables(spark, folder)
     return sql_refresh(spark, store, names["fact_flight"], names["dim_flight"], names["dim_airport"])
 
 
@@ -216,8 +218,7 @@ def run_frame_api_delay_refresh(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def run_airport_performance_sql_text(spark: SparkSession, folder: str) -> DataFrame:
-    names = register_folder(spark, folder, ["fact_flight", "dim_flight", "dim_airport"],
-                            database=_run_names("airline"))
+    names = _register_run_tables(spark, folder)
     return airport_performance_sql(spark, names["fact_flight"], names["dim_flight"], names["dim_airport"])
 
 

@@ -1,8 +1,11 @@
 """Expose tables to SQL under plain or qualified names.
 
-A plain name becomes a temporary view.  A dotted name ``db.table`` becomes a
-view in database ``db`` (created if absent) over the table's Parquet paths, so
-SQL text can bind names with ``IDENTIFIER(:param)`` instead of splicing them.
+A plain name becomes a temporary view.  A name in Spark's global temporary
+database (``global_temp.table``) becomes a global temporary view, visible to
+every session of the application and leaving nothing on disk.  Any other
+dotted name ``db.table`` becomes a view in catalog database ``db`` (created if
+absent).  SQL text then binds the names with ``IDENTIFIER(:param)`` instead of
+splicing them into the text.
 """
 
 from __future__ import annotations
@@ -25,7 +28,10 @@ def register_paths(spark: SparkSession, name: str, paths: list[str]) -> None:
     if not paths:
         raise ValueError(f"no data for {name!r}")
     body = " UNION ALL ".join(f"SELECT * FROM {_quote_path(p)}" for p in paths)
-    if "." in name:
+    global_db = spark.conf.get("spark.sql.globalTempDatabase", "global_temp")
+    if "." in name and name.rsplit(".", 1)[0] == global_db:
+        spark.sql(f"CREATE OR REPLACE GLOBAL TEMPORARY VIEW {_quote_name(name.rsplit('.', 1)[1])} AS {body}")
+    elif "." in name:
         database = name.rsplit(".", 1)[0]
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {_quote_name(database)}")
         spark.sql(f"CREATE OR REPLACE VIEW {_quote_name(name)} AS {body}")
@@ -40,11 +46,12 @@ def register_frame(name: str, df: DataFrame) -> None:
     df.createOrReplaceTempView(name)
 
 
-def register_folder(spark: SparkSession, folder: str, tables: list[str], database: str | None = None) -> dict[str, str]:
-    """Expose ``<folder>/<t>.parquet`` for each table; returns table -> bound name."""
+def register_folder(spark: SparkSession, folder: str, tables: list[str], database: str | None = None,
+                    suffix: str = "") -> dict[str, str]:
+    """Expose ``<folder>/<t>.parquet`` for each table as ``[database.]<t><suffix>``; returns table -> name."""
     names = {}
     for t in tables:
-        name = f"{database}.{t}" if database else t
+        name = f"{database}.{t}{suffix}" if database else f"{t}{suffix}"
         register_paths(spark, name, [f"{folder.rstrip('/')}/{t}.parquet"])
         names[t] = name
     return names

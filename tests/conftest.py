@@ -17,6 +17,7 @@ def spark():
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.ui.enabled", "false")
+        .config("spark.sql.warehouse.dir", tempfile.mkdtemp(prefix="contrail-warehouse-"))
         .config("spark.driver.memory", "8g")
         .config("spark.sql.adaptive.enabled", "true")
     )
