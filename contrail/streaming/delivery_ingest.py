@@ -14,6 +14,8 @@ and recording the pending lines is repaired by the load log on replay.
 
 from __future__ import annotations
 
+from datetime import datetime, timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,6 +27,9 @@ from contrail.sources.tables import LANDING_CSV
 from contrail.streaming.common import batch_tag, run_to_completion, stream_parquet
 
 PENDING = "ingest.pending_lines"
+# Arrival times cross to the driver as zone-less text, so no time zone can shift them.
+_TEXT_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSSSS"
+_PY_FORMAT = "%Y-%m-%d %H:%M:%S.%f"
 
 
 def _pending(store: TableStore, spark: SparkSession) -> DataFrame:
@@ -33,15 +38,22 @@ def _pending(store: TableStore, spark: SparkSession) -> DataFrame:
     return spark.createDataFrame([], LANDING_CSV)
 
 
-def ingest_batch(store: TableStore, batch: DataFrame, tag: str) -> None:
-    """Add a micro-batch of lines (named by ``tag``), load every delivery that is now complete."""
+def ingest_batch(store: TableStore, batch: DataFrame, tag: str, lateness: timedelta = timedelta(0)) -> None:
+    """Add a micro-batch of lines (named by ``tag``), load every delivery that is now complete.
+
+    A delivery counts as complete once a line that arrived more than ``lateness``
+    after it has been seen; raise it when the source may hand over files out of
+    arrival order.
+    """
     if store.has_tag(PENDING, tag):
         return
     lines = _pending(store, batch.sparkSession).unionByName(batch.select(*LANDING_CSV.fieldNames()))
-    newest = lines.agg(F.max("arrived_at")).first()[0]
+    newest = lines.agg(F.date_format(F.max("arrived_at"), _TEXT_FORMAT)).first()[0]
     if newest is not None:
-        load_deliveries(store, lines.where(F.col("arrived_at") < F.lit(newest)))
-        remainder = lines.where(F.col("arrived_at") >= F.lit(newest))
+        edge = datetime.strptime(newest, _PY_FORMAT) - lateness
+        cutoff = F.to_timestamp_ntz(F.lit(edge.strftime(_PY_FORMAT)), F.lit(_TEXT_FORMAT))
+        load_deliveries(store, lines.where(F.col("arrived_at") < cutoff))
+        remainder = lines.where(F.col("arrived_at") >= cutoff)
     else:
         remainder = lines
     store.replace(PENDING, remainder, tag=tag)
@@ -55,10 +67,11 @@ def flush(store: TableStore, spark: SparkSession) -> None:
 
 
 def start(spark: SparkSession, landing_path: str, store: TableStore, checkpoint: str,
-          max_files_per_trigger: int | None = None, available_now: bool = True):
+          max_files_per_trigger: int | None = None, available_now: bool = True,
+          lateness: timedelta = timedelta(0)):
     lines = stream_parquet(spark, landing_path, LANDING_CSV, max_files_per_trigger)
     writer = lines.writeStream.option("checkpointLocation", checkpoint).foreachBatch(
-        lambda batch, batch_id: ingest_batch(store, batch, batch_tag(checkpoint, batch_id)))
+        lambda batch, batch_id: ingest_batch(store, batch, batch_tag(checkpoint, batch_id), lateness))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
     return writer.start()
 

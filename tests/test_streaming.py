@@ -112,3 +112,21 @@ def test_streaming_fold_plan_with_restart(spark, request, which, scratch_dir):
                                 stateful=False))
     want = airport_performance(tables.fact_flight, tables.dim_flight, tables.dim_airport)
     assert_same_rows(sap.current_metrics(store), want.toPandas())
+
+
+def test_streaming_ingest_tolerates_out_of_order_files_with_lateness(spark, sf001, scratch_dir):
+    from datetime import timedelta
+
+    files = _split(f"{sf001}/landing_csv.parquet", f"{scratch_dir}/all", 8, sort_by="arrived_at")
+    # Hand the files over pairwise swapped, so later lines arrive before earlier ones.
+    for i, path in enumerate(files):
+        j = i + 1 if i % 2 == 0 else i - 1
+        os.utime(path, (1_700_000_000 + j, 1_700_000_000 + j))
+    live = f"{scratch_dir}/live"
+    store = TableStore(spark, f"{scratch_dir}/store")
+    link_tables(store, sf001, DELIVERED_TABLES)
+    _move_in(files, live)
+    run_to_completion(sdi.start(spark, live, store, f"{scratch_dir}/cp", max_files_per_trigger=1,
+                                lateness=timedelta(days=400)))
+    sdi.flush(store, spark)
+    assert_same_rows(sdi.delivery_log(store), run_star_schema_csv_load(spark, sf001).toPandas())
