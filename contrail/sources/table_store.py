@@ -78,17 +78,13 @@ class TableStore:
         return f"{self.root}/{name.replace('.', '/')}"
 
     def _segments(self, name: str) -> list[tuple[int, str, str, str]]:
-        """Committed segments as (seq, kind, tag, path), oldest first."""
-        folder = self._Path(self.location(name))
-        if not self._fs.exists(folder):
-            return []
+        """Committed segments as (seq, kind, tag, path), oldest first (one glob for all markers)."""
+        markers = self._fs.globStatus(self._Path(f"{self.location(name)}/*/_SUCCESS"))
         found = []
-        for status in self._fs.listStatus(folder):
-            if not status.isDirectory():
-                continue
-            path = status.getPath()
+        for status in markers or []:
+            path = status.getPath().getParent()
             m = _SEGMENT.match(path.getName())
-            if m and self._fs.exists(self._Path(path, "_SUCCESS")):
+            if m:
                 found.append((int(m.group(1)), m.group(2), m.group(3), path.toString()))
         return sorted(found)
 
