@@ -119,7 +119,7 @@ def exact_auc(scored: DataFrame) -> float:
     return ev.evaluate(scored)
 
 
-def _classifier(label_rows: DataFrame, max_iter: int = 40) -> PipelineModel:
+def _classifier(label_rows: DataFrame, max_iter: int = 20) -> PipelineModel:
     gbt = GBTClassifier(featuresCol="features", labelCol="label", weightCol="weight", maxIter=max_iter, maxDepth=5,
                         maxBins=64, seed=SEED, stepSize=0.1)
     return Pipeline(stages=_feature_stages() + [gbt]).fit(label_rows)
@@ -182,7 +182,7 @@ def departure_delay_regression(store: TableStore, model_dir: str, t: StarTables)
     joined = _with_features(per, flight_features(t.dim_flight, t.dim_airport, t.dim_aircraft, t.dim_time))
     train = store.replace("models.delay_train", joined.where(~is_test()).select(
         "*", (F.col("y_sum") / F.col("n")).alias("label"), F.col("n").cast("double").alias("weight")))
-    gbt = GBTRegressor(featuresCol="features", labelCol="label", weightCol="weight", maxIter=40, maxDepth=5,
+    gbt = GBTRegressor(featuresCol="features", labelCol="label", weightCol="weight", maxIter=20, maxDepth=5,
                        maxBins=64, seed=SEED, stepSize=0.1)
     model = Pipeline(stages=_feature_stages() + [gbt]).fit(train)
     model.write().save(f"{model_dir}/departure_delay")
