@@ -11,12 +11,13 @@
 - ``one_row_per_key``: a deterministic choice of one row per key.
 """
 
-from contrail.operators.joins import broadcast_if_small, estimated_size, hot_keys, skew_safe_join
+from contrail.operators.joins import broadcast_if_small, can_broadcast, estimated_size, hot_keys, skew_safe_join
 from contrail.operators.ranks import group_medians, value_positions
 from contrail.operators.rollups import flight_rollup, measures_by_flight, merge_rollups, one_row_per_key
 
 __all__ = [
     "broadcast_if_small",
+    "can_broadcast",
     "estimated_size",
     "flight_rollup",
     "group_medians",

@@ -42,12 +42,15 @@ def broadcast_if_small(df: DataFrame, limit: int | None = None) -> DataFrame:
     the planner falls back to a shuffle join (which AQE may still convert at run
     time from measured sizes).
     """
+    return F.broadcast(df) if can_broadcast(df, limit) else df
+
+
+def can_broadcast(df: DataFrame, limit: int | None = None) -> bool:
+    """True when the optimizer's size estimate of ``df`` is known and at most ``limit`` bytes."""
     if limit is None:
         limit = _conf(df, BROADCAST_LIMIT_CONF, DEFAULT_BROADCAST_LIMIT)
     size = estimated_size(df)
-    if size is not None and 0 <= size <= limit:
-        return F.broadcast(df)
-    return df
+    return size is not None and 0 <= size <= limit
 
 
 def hot_keys(df: DataFrame, key: str, share: float | None = None) -> list:

@@ -16,8 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from contrail.functions.flight import delay_metrics
-from contrail.operators.joins import broadcast_if_small, skew_safe_join
-from contrail.operators.rollups import measures_by_flight, merge_rollups
+from contrail.operators.joins import broadcast_if_small, can_broadcast, skew_safe_join
+from contrail.operators.rollups import measures_by_flight, merge_rollups, standard_measures
 from contrail.schema import FACT_FLIGHT
 from contrail.sources.tables import StarTables
 
@@ -46,10 +46,12 @@ def _departures(dim_flight: DataFrame) -> DataFrame:
     return dim_flight.select(F.col("flight_key").alias("f_flight_key"), "departure_airport_key")
 
 
+def _airport_names_plain(dim_airport: DataFrame, key_alias: str = "a_airport_key") -> DataFrame:
+    return dim_airport.select(F.col("airport_key").alias(key_alias), "airport_name")
+
+
 def _airport_names(dim_airport: DataFrame, key_alias: str = "a_airport_key") -> DataFrame:
-    return broadcast_if_small(
-        dim_airport.select(F.col("airport_key").alias(key_alias), "airport_name")
-    )
+    return broadcast_if_small(_airport_names_plain(dim_airport, key_alias))
 
 
 def delays_with_airports(delays: DataFrame, dim_flight: DataFrame, dim_airport: DataFrame) -> DataFrame:
@@ -83,7 +85,23 @@ def airport_metrics(delays_with_names: DataFrame, drop_null_name: bool = False)
 
 def departure_measures(fact_flight: DataFrame, dim_flight: DataFrame, dim_airport: DataFrame,
                        measures=None) -> DataFrame:
-    """Pre-aggregated measures per departure airport key, joined to the airport (name kept)."""
+    """Additive measures of operated flights with their departure airport's name.
+
+    When both dimensions are provably small, every fact row is joined to them
+    map-side and the measures are aggregated once per airport name, so a single
+    exchange of partial sums runs.  Otherwise the measures are first summed per
+    departure airport key (see ``measures_by_flight``) and then named.
+    """
+    if measures is None:
+        measures = standard_measures()
+    flights = _departures(dim_flight)
+    names = _airport_names_plain(dim_airport)
+    if can_broadcast(flights) and can_broadcast(names):
+        facts = fact_flight.where(F.col("flight_key").isNotNull())
+        small_flights, small_names = F.broadcast(flights), F.broadcast(names)
+        joined = facts.join(small_flights, facts["flight_key"] == small_flights["f_flight_key"])
+        joined = joined.join(small_names, joined["departure_airport_key"] == small_names["a_airport_key"])
+        return joined.groupBy("airport_name").agg(*[expr.alias(name) for name, expr in measures.items()])
     with_flight = measures_by_flight(fact_flight, dim_flight, ["departure_airport_key"], measures)
     airports = _airport_names(dim_airport)
     return with_flight.join(airports, with_flight["departure_airport_key"] == airports["a_airport_key"])

@@ -1,5 +1,6 @@
 import pytest
 
+from contrail.plans import delays
 from contrail.plans import flight_reports as r
 from tests.oracle import assert_matches_sql
 
@@ -61,10 +62,12 @@ def test_quantiles_are_exact_ranks(spark, request, which):
 
 
 @pytest.mark.parametrize("run,sql", [
+    (delays.run_airport_performance, delays.AIRPORT_PERFORMANCE_SQL),
+    (delays.run_departure_delay_ranking, delays.DEPARTURE_DELAY_RANKING_SQL),
     (r.run_route_performance, r.ROUTE_PERFORMANCE_SQL),
     (r.run_median_delay_by_airport, r.MEDIAN_DELAY_BY_AIRPORT_SQL),
     (r.run_flight_outcomes_enriched, r.FLIGHT_OUTCOMES_ENRICHED_SQL),
-], ids=["route_performance", "median_delay", "enriched"])
+], ids=["airport_performance", "ranking", "route_performance", "median_delay", "enriched"])
 def test_large_dimension_plans_agree(spark, odd, run, sql):
     """With broadcasts disabled the reports take the shuffle plans and must give the same rows."""
     spark.conf.set("contrail.broadcast.maxBytes", "0")
