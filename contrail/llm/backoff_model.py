@@ -117,7 +117,7 @@ class BackoffModel:
         self.documents = texts.count()
         self.tokens = (totals[1] or 0) + self.documents
         self.distinct = totals[0] + (self.documents > 0)
-        top = self.words.orderBy(F.desc("n"), "key").limit(VOCABULARY).toPandas().sort_values("key")
+        top = self.words.orderBy(F.desc("n"), "key").limit(VOCABULARY).toArrow().to_pandas().sort_values("key")
         self.vocabulary = Vocabulary(top["key"].to_numpy(np.int64), np.arange(len(top)) + 3)
         # How often each class occurs, and its chance without regard to the word before.
         self.counts = np.concatenate([[0, self.documents, 0], top["n"].to_numpy(float)])
@@ -139,7 +139,7 @@ class BackoffModel:
             .join(F.broadcast(single), "next")
             .groupBy(F.shiftright("key", 16).alias("before"))
             .agg(F.sum("n").alias("n"), F.sum(kept).alias("kept"), F.sum(F.when(kept > 0, F.col("single"))).alias("seen"))
-            .toPandas()
+            .toArrow().to_pandas()
             .fillna(0)
         )
         #: By the class before: what pairs' counts are divided by, and the weight of the backoff.
@@ -149,7 +149,11 @@ class BackoffModel:
         full = left < 1e-9  # every class was seen after this one, so nothing is left to back off to
         self.total[at] = np.where(full, kept_sum, total)
         self.backoff[at] = np.where(full, 1, (1 - kept_sum / total) / np.where(full, 1, left))
-        frequent = self.pairs.filter(F.col("n") >= FEWEST).orderBy(F.desc("n"), "key").limit(FREQUENT_PAIRS).toPandas()
+        # The most frequent pairs, as many whole steps of frequency as fit the limit.
+        step = F.floor(8 * F.log2("n"))
+        steps = self.pairs.filter(F.col("n") >= FEWEST).groupBy(step.alias("step")).count().toArrow().to_pandas().sort_values("step")
+        fitting = steps["step"][steps["count"][::-1].cumsum()[::-1] <= FREQUENT_PAIRS]
+        frequent = self.pairs.filter((F.col("n") >= FEWEST) & (step >= int(fitting.min() if len(fitting) else 1 << 30))).toArrow().to_pandas()
         frequent = frequent.sort_values("key")
         self.frequent = frequent["key"].to_numpy(np.int64)
         self.frequent_gain = self.pair_gain(self.frequent, frequent["n"].to_numpy(np.int64)).astype(np.float32)
@@ -167,6 +171,11 @@ class BackoffModel:
         chance = n * self.discounts[np.where(n <= DISCOUNTED, n, 0)] / self.total[before]
         return np.log10(chance / (self.backoff[before] * self.single[word]))
 
+    def _is_frequent(self, pairs: np.ndarray) -> np.ndarray:
+        if not len(self.frequent):
+            return np.zeros(len(pairs), bool)
+        return self.frequent[np.minimum(np.searchsorted(self.frequent, pairs), len(self.frequent) - 1)] == pairs
+
     def probability(self, before: int, word: int, n: int) -> float:
         """The chance of a class after another, given how often the pair was seen."""
         if n >= FEWEST:
@@ -186,12 +195,8 @@ class BackoffModel:
         score = np.log10(self.backoff[before]) + np.log10(self.single[tokens])
         score[rare] += np.log10(ADDED / self.rare_total)
         pairs = before << 16 | tokens
-        if len(self.frequent):
-            at = np.minimum(np.searchsorted(self.frequent, pairs), len(self.frequent) - 1)
-            known = self.frequent[at] == pairs
-            score += np.where(known, self.frequent_gain[at], 0)
-        else:
-            known = np.zeros(len(pairs), bool)
+        known = self._is_frequent(pairs)
+        score[known] += self.frequent_gain[np.searchsorted(self.frequent, pairs[known])]
         row = np.repeat(np.arange(len(column)), np.diff(starts))
         word_rows = words.row_of_word()
         rare_words = np.delete(rare, starts[1:] - 1)
@@ -219,7 +224,7 @@ class BackoffModel:
         def pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 key, n = batch["key"].to_numpy(), batch["n"].to_numpy()
-                other = ~np.isin(key, self.frequent)
+                other = ~self._is_frequent(key)
                 gain = self.pair_gain(key[other], n[other]).astype(np.float32).astype(float)
                 yield pa.RecordBatch.from_arrays([pa.array(key[other] << 2 | PAIR), pa.array(gain)], names=["key", "gain"])
 
