@@ -27,6 +27,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from contrail.llm.components import connected_components
+from contrail.llm.key_filter import KeyFilter
 from contrail.llm.stored import stored
 from contrail.llm.text_arrays import SPACED_LOWER, mix, text_function, window_hashes, words_of
 
@@ -171,17 +172,18 @@ def _likely(table: pa.Table) -> pa.Table:
 
 
 def _links(table: pa.Table) -> pa.Table:
-    """Links between texts of one group by their full sets; enough of them to connect what is connected."""
+    """What the full sets of each group's texts connect: each node with the smallest one it is connected to.
+
+    Groups of one corpus overlap, and so mostly give the same pairs.
+    """
     shingles, starts = shingle_sets(table["text"].combine_chunks())
     nodes, probes = table["node"].to_numpy(), table["probe"].to_numpy(zero_copy_only=False)
     sizes = np.diff(starts)
-    found: list[tuple[int, int]] = []
+    found: list[np.ndarray] = []
     for start, end in _ranges(table):
-        if end - start < 2:
-            continue
         own = starts[start : end + 1] - starts[start]
         distinct, codes = np.unique(shingles[starts[start] : starts[end]], return_inverse=True)
-        label = np.arange(end - start)
+        label = nodes[start:end].copy()
         for i in np.flatnonzero(probes[start:end]).tolist():
             if (label == label[0]).all():
                 break
@@ -189,11 +191,11 @@ def _links(table: pa.Table) -> pa.Table:
             mark[codes[own[i] : own[i + 1]]] = True
             shared = np.diff(np.concatenate(([0], np.cumsum(mark[codes])))[own])
             either = sizes[start + i] + sizes[start:end] - shared
-            for j in np.flatnonzero((SIMILARITY[1] * shared >= SIMILARITY[0] * either) & (label != label[i])).tolist():
-                if label[j] != label[i]:
-                    label[label == label[j]] = label[i]
-                    found.append((int(nodes[start + i]), int(nodes[start + j])))
-    return pa.table({"a": pa.array([a for a, _ in found], pa.int64()), "b": pa.array([b for _, b in found], pa.int64())})
+            linked = np.unique(label[SIMILARITY[1] * shared >= SIMILARITY[0] * either])
+            label[np.isin(label, linked)] = linked[0]
+        found.append(np.stack([label, nodes[start:end]])[:, label != nodes[start:end]])
+    a, b = np.concatenate(found, axis=1) if found else np.zeros((2, 0), np.int64)
+    return pa.table({"a": a, "b": b})
 
 
 def _compare(groups: DataFrame, nodes: DataFrame, documents: DataFrame) -> DataFrame:
@@ -208,16 +210,18 @@ def _compare(groups: DataFrame, nodes: DataFrame, documents: DataFrame) -> DataF
         ),
         "likely",
     )
-    wanted = likely.select("node").distinct().join(nodes.select("node", "doc_id"), "node")
-    texts = documents.select("doc_id", "text").join(wanted, "doc_id")
+    wanted = stored(likely.select("node").distinct().join(nodes.select("node", "doc_id"), "node"), "wanted")
+    concerned = KeyFilter(wanted.select(F.col("doc_id").cast("long")))
+    texts = documents.select("doc_id", "text").filter(concerned.column(F.col("doc_id").cast("long"))).join(wanted, "doc_id")
     # Rows may repeat an id with another text; the node's own text is the one with its set.
-    node_of = text_function(lambda column: sketch_ids(column), "long")(F.col("text"))
-    texts = texts.withColumn("own", node_of).filter("own = node").groupBy("node").agg(F.min("text").alias("text"))
+    texts = texts.withColumn("own", text_function(set_ids, "long")(F.col("text"))).filter("own = node").groupBy("node").agg(F.min("text").alias("text"))
     return _by_group(likely.join(texts, "node").select("group", "node", "probe", "text"), _links, "a long, b long")
 
 
-def sketch_ids(column: pa.Array) -> pa.Array:
-    return pa.array(_node_ids(*shingle_sets(column)))
+def set_ids(column: pa.Array) -> pa.Array:
+    """The id of each text's set; null without words."""
+    shingles, starts = shingle_sets(column)
+    return pc.if_else(pa.array(np.diff(starts) == 0), None, pa.array(_node_ids(shingles, starts)))
 
 
 def near_duplicates(documents: DataFrame, block_nodes: int = BLOCK_NODES) -> DataFrame:
@@ -265,11 +269,32 @@ def near_duplicates(documents: DataFrame, block_nodes: int = BLOCK_NODES) -> Dat
             "doc_id",
             F.col("size").alias("n_shingles"),
             F.when(F.col("node").isNull(), F.col("doc_id")).otherwise(F.col("component_id")).alias("component_id"),
+            F.col("node").alias("set_id"),
         )
         .withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
     )
 
 
+def keep_one_of_each(documents: DataFrame) -> DataFrame:
+    """The documents without those that nearly repeat one with a smaller ``doc_id``; repeated rows stay once."""
+    found = stored(near_duplicates(documents).filter("set_id is not null").select("doc_id", "set_id", "kept"), "verdicts")
+    gone = found.filter("not kept").select("doc_id", "set_id").distinct()
+    repeated = found.groupBy("doc_id", "set_id").count().filter("count > 1")
+    # Only rows that may be concerned are joined; all others pass.
+    concerned = KeyFilter(gone.select("doc_id").union(repeated.select("doc_id")).select(F.coalesce("doc_id", F.lit(0)).cast("long")))
+    marked = documents.withColumn("_concerned", concerned.column(F.col("doc_id").cast("long")))
+    set_id = F.coalesce(text_function(set_ids, "long")(F.col("text")), F.monotonically_increasing_id())
+    checked = (
+        marked.filter("_concerned")
+        .withColumn("_set", set_id)
+        .join(gone.select(F.col("doc_id").alias("_gone"), F.col("set_id").alias("_gone_set")),
+              F.col("doc_id").eqNullSafe(F.col("_gone")) & (F.col("_set") == F.col("_gone_set")), "left_anti")
+        .dropDuplicates(["doc_id", "_set"])
+        .drop("_set")
+    )
+    return checked.union(marked.filter("not _concerned")).drop("_concerned")
+
+
 def _between_blocks(members: DataFrame, components: DataFrame, block_nodes: int) -> DataFrame:
     """Groups that compare nodes outside a large bucket's largest component with all its nodes, block by block."""
     named = members.join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
