@@ -9,17 +9,17 @@ from contrail.functions.flight import (
 )
 from contrail.functions.text import (
     canonical_text,
+    folded_email,
     is_confirmed,
-    normalized_flight_number,
 )
 
 __all__ = [
     "canonical_text",
+    "folded_email",
     "delay_metrics",
     "flag_count",
     "is_confirmed",
     "is_on_time",
-    "normalized_flight_number",
     "on_time_flag",
     "total_delay",
 ]

@@ -12,11 +12,11 @@ def canonical_text(col: str | Column) -> Column:
     return F.lower(F.trim(c))
 
 
+def folded_email(col: str = "email") -> Column:
+    """Trimmed lower-case email in which 'ß' is 'ss', as its capital form 'SS' becomes."""
+    return F.replace(canonical_text(col), F.lit("ß"), F.lit("ss"))
+
+
 def is_confirmed(status: str = "booking_status") -> Column:
     """A booking counts as sold when its status reads 'confirmed' after normalisation."""
     return F.coalesce(canonical_text(status) == F.lit("confirmed"), F.lit(False))
-
-
-def normalized_flight_number(col: str = "flight_number") -> Column:
-    """Published flight number: white space trimmed, upper case (' qz12' is 'QZ12')."""
-    return F.upper(F.trim(F.col(col)))

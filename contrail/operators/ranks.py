@@ -5,6 +5,9 @@ task, so one hot group (a third of all rows) becomes one huge sort.  Here the
 rows are range-partitioned on (group, value) instead; each task ranks only its
 own slice, and a small table of per-slice totals turns local positions into
 positions within the whole group.
+
+The slices are stored once and read twice.  Cutting the data twice could cut it at
+other places, and the totals would then belong to other slices.
 """
 
 from __future__ import annotations
@@ -15,6 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from contrail.operators.joins import broadcast_if_small
+from contrail.sources.table_store import fresh_run_root
 
 
 def value_positions(dist: DataFrame, group_cols: list[str], value_col: str, weight_col: str,
@@ -29,6 +33,9 @@ def value_positions(dist: DataFrame, group_cols: list[str], value_col: str, weig
     if slices is None:
         slices = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
     ranged = dist.repartitionByRange(slices, *group_cols, value_col).withColumn("__slice", F.spark_partition_id())
+    path = fresh_run_root(spark, "ranks")
+    ranged.write.parquet(path)
+    ranged = spark.read.schema(ranged.schema).parquet(path)
     local = Window.partitionBy("__slice", *group_cols).orderBy(value_col).rowsBetween(
         Window.unboundedPreceding, Window.currentRow)
     ranged = ranged.withColumn("__local_last", F.sum(weight_col).over(local))

@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from contrail.functions.text import canonical_text
+from contrail.functions.text import folded_email
 from contrail.operators.joins import skew_safe_join
 from contrail.sources.table_store import TableStore, fresh_run_root
 from contrail.sources.tables import StarTables
@@ -30,7 +30,7 @@ def phone_digits(col: str = "phone"):
 
 def customer_pii_masked(dim_customer: DataFrame) -> DataFrame:
     """Contact data replaced by stable pseudonyms; names, address and city dropped."""
-    email = canonical_text("email")
+    email = folded_email()
     digits = phone_digits()
     return dim_customer.select(
         "customer_key", "customer_id",
@@ -46,7 +46,7 @@ def customer_pii_masked(dim_customer: DataFrame) -> DataFrame:
 def contact_edges(dim_customer: DataFrame) -> DataFrame:
     """(customer_key, contact) pairs: normalised non-empty emails and phones with 7+ digits."""
     keyed = dim_customer.where(F.col("customer_key").isNotNull())
-    email = canonical_text("email")
+    email = folded_email()
     emails = keyed.where(email.isNotNull() & (email != "")).select(
         "customer_key", F.concat(F.lit("e:"), email).alias("contact"))
     digits = phone_digits()
@@ -101,7 +101,7 @@ def run_customer_identity_clusters(spark: SparkSession, folder: str) -> DataFram
 
 CUSTOMER_PII_MASKED_SQL = """
 SELECT customer_key, customer_id,
-       CASE WHEN email IS NOT NULL AND lower(trim(email)) <> '' THEN sha256(lower(trim(email))) END AS email_hash,
+       CASE WHEN email IS NOT NULL AND replace(lower(trim(email)), 'ß', 'ss') <> '' THEN sha256(replace(lower(trim(email)), 'ß', 'ss')) END AS email_hash,
        CASE WHEN length(regexp_replace(phone, '[^0-9]', '', 'g')) >= 4
             THEN right(regexp_replace(phone, '[^0-9]', '', 'g'), 4) END AS phone_last4,
        CAST(year(date_of_birth) AS INTEGER) AS birth_year, gender, country

@@ -14,6 +14,7 @@ same deliveries changes nothing.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -56,6 +57,25 @@ def _unapplied(landing: DataFrame, store: TableStore, log: str) -> DataFrame:
     return landing.join(done, _delivery_cond(landing, done, "l_"), "left_anti")
 
 
+def _sets_to_apply(store: TableStore, landing: DataFrame, log: str, job: str) -> Iterator[tuple[DataFrame, str]]:
+    """Lines of deliveries not yet in ``log``, one set at a time, each with the name for its writes.
+
+    A set is recorded before anything is written.  After a stop the recorded set comes first and
+    alone, under the same name, so writes that were committed are skipped even if more deliveries
+    have arrived since.  The caller adds each set to the log before it takes the next one.
+    """
+    plan = f"deliveries.chosen_{job}"
+    while True:
+        pending = _unapplied(landing, store, log)
+        chosen = _unapplied(store.read(plan), store, log) if store.exists(plan) else None
+        if chosen is None or chosen.isEmpty():
+            if pending.isEmpty():
+                return
+            chosen = store.replace(plan, pending.select(*DELIVERY).distinct())
+        names = broadcast_if_small(chosen.select(*[F.col(c).alias(f"c_{c}") for c in DELIVERY]))
+        yield pending.join(names, _delivery_cond(pending, names, "c_"), "left_semi"), _fingerprint(chosen)
+
+
 def _checked_once(store: TableStore, landing: DataFrame, tag: str) -> tuple[DataFrame, DataFrame]:
     """Check the lines once and store them, cutting lineage for the several loads that reuse them."""
     checked = store.replace("deliveries.checked_lines", checked_lines(landing), tag=f"check-{tag}")
@@ -63,6 +83,13 @@ def _checked_once(store: TableStore, landing: DataFrame, tag: str) -> tuple[Data
     return checked, status
 
 
+def _record(store: TableStore, log: str, applied: DataFrame, tag: str) -> None:
+    if store.exists(log):
+        store.append(log, applied, tag=tag)
+    else:
+        store.replace(log, applied, tag=tag)
+
+
 # ---------------------------------------------------------------- append loads
 
 def load_deliveries(store: TableStore, landing: DataFrame,
@@ -74,21 +101,21 @@ def load_deliveries(store: TableStore, landing: DataFrame,
     append holding the accepted rows of all pending deliveries; an append-only
     multiset does not depend on the order inside one load.
     """
-    pending = _unapplied(landing.where(F.col("table_name").isin(*tables)), store, LOAD_LOG)
-    if pending.isEmpty():
-        if not store.exists(LOAD_LOG):
-            store.replace(LOAD_LOG, delivery_status(pending))
-        return delivery_status(pending)
-    tag = _fingerprint(pending.select(*DELIVERY).distinct())
-    checked, status = _checked_once(store, pending, tag)
-    for table in tables:
-        rows = accepted_rows(checked, status, table).drop(*DELIVERY, "line_no")
-        store.append(table, rows, tag=f"load-{tag}")
-    if store.exists(LOAD_LOG):
-        store.append(LOAD_LOG, status, tag=f"load-{tag}")
-    else:
-        store.replace(LOAD_LOG, status, tag=f"load-{tag}")
-    return status
+    landing = landing.where(F.col("table_name").isin(*tables))
+    loaded = []
+    for lines, tag in _sets_to_apply(store, landing, LOAD_LOG, "load"):
+        checked, status = _checked_once(store, lines, tag)
+        for table in tables:
+            rows = accepted_rows(checked, status, table).drop(*DELIVERY, "line_no")
+            store.append(table, rows, tag=f"load-{tag}")
+        _record(store, LOAD_LOG, status, f"load-{tag}")
+        loaded.append(status)
+    if loaded:
+        return reduce(DataFrame.unionByName, loaded)
+    nothing = delivery_status(landing.limit(0))
+    if not store.exists(LOAD_LOG):
+        store.replace(LOAD_LOG, nothing)
+    return nothing
 
 
 def link_tables(store: TableStore, folder: str, tables: tuple[str, ...]) -> None:
@@ -98,9 +125,9 @@ def link_tables(store: TableStore, folder: str, tables: tuple[str, ...]) -> None
 
 
 def quarantine_lines(landing: DataFrame) -> DataFrame:
-    """Every bad data line with the first failing check."""
-    bad = checked_lines(landing).where(F.col("reason").isNotNull())
-    return bad.select("file_name", "arrived_at", "line_no", "reason", "column_name")
+    """Every bad data line with the first failing check and its text, for repair."""
+    bad = checked_lines(landing, keep_line=True).where(F.col("reason").isNotNull())
+    return bad.select("file_name", "arrived_at", "line_no", "reason", "column_name", "line")
 
 
 def scan_accepted(landing: DataFrame, table: str) -> DataFrame:
@@ -130,13 +157,15 @@ def upsert_deliveries(store: TableStore, landing: DataFrame, table: str, key: st
     Deliveries already merged (recorded in the table's merge log) are skipped.
     """
     log = f"deliveries.merged_{table}"
-    lines = _unapplied(landing.where(F.col("table_name") == table), store, log)
-    if lines.isEmpty():
-        return store.read(table)
+    for lines, tag in _sets_to_apply(store, landing.where(F.col("table_name") == table), log, table):
+        _upsert_set(store, lines, tag, table, key)
+        _record(store, log, lines.select(*DELIVERY).distinct(), f"merge-{tag}")
+    return store.read(table)
+
+
+def _upsert_set(store: TableStore, lines: DataFrame, tag: str, table: str, key: str) -> None:
     checked = checked_lines(lines)
-    status = delivery_status(lines, checked)
-    candidates = accepted_rows(checked, status, table)
-    tag = _fingerprint(status.select(*DELIVERY))
+    candidates = accepted_rows(checked, delivery_status(lines, checked), table)
     store.replace(f"deliveries.candidates_{table}", candidates, tag=f"merge-{tag}")
     candidates = store.read(f"deliveries.candidates_{table}")
     columns = STAR_SCHEMA[table].fieldNames()
@@ -145,13 +174,7 @@ def upsert_deliveries(store: TableStore, landing: DataFrame, table: str, key: st
     existing = store.read(table)
     kept = existing.join(keys, existing[key] == keys["w_key"], "left_anti")
     merged = kept.unionByName(winners).unionByName(candidates.where(F.col(key).isNull()).select(*columns))
-    result = store.replace(table, merged, tag=f"merge-{tag}")
-    applied = status.select(*DELIVERY)
-    if store.exists(log):
-        store.append(log, applied, tag=f"merge-{tag}")
-    else:
-        store.replace(log, applied, tag=f"merge-{tag}")
-    return result
+    store.replace(table, merged, tag=f"merge-{tag}")
 
 
 # ---------------------------------------------------------------- customer history (type 2)
@@ -177,6 +200,7 @@ def customer_versions(rows: DataFrame) -> DataFrame:
         *HISTORY_COLUMNS,
         F.col("arrived_at").alias("valid_from"),
         F.lead("arrived_at").over(nxt).alias("valid_to"),
+        "line_no", "file_name",
     ).withColumn("is_current", F.col("valid_to").isNull())
 
 
@@ -188,16 +212,18 @@ def merge_customer_history(store: TableStore, landing: DataFrame, history: str =
     previous current version when a change arrives.
     """
     log = "deliveries.merged_dim_customer_history"
-    lines = _unapplied(landing.where(F.col("table_name") == "dim_customer"), store, log)
-    if lines.isEmpty():
-        if not store.exists(history):
-            store.replace(history, customer_versions(accepted_rows(
-                checked_lines(lines), delivery_status(lines), "dim_customer").select(
-                *HISTORY_COLUMNS, "arrived_at", "line_no", "file_name")))
-        return store.read(history)
+    landing = landing.where(F.col("table_name") == "dim_customer")
+    for lines, tag in _sets_to_apply(store, landing, log, "dim_customer_history"):
+        _merge_history_set(store, lines, tag, history)
+        _record(store, log, lines.select(*DELIVERY).distinct(), f"history-{tag}")
+    if not store.exists(history):
+        _merge_history_set(store, landing.limit(0), "empty", history)
+    return store.read(history)
+
+
+def _merge_history_set(store: TableStore, lines: DataFrame, tag: str, history: str) -> None:
     checked = checked_lines(lines)
     status = delivery_status(lines, checked)
-    tag = _fingerprint(status.select(*DELIVERY))
     new_rows = accepted_rows(checked, status, "dim_customer").where(F.col("customer_key").isNotNull()).select(
         *HISTORY_COLUMNS, "arrived_at", "line_no", "file_name")
     if store.exists(history):
@@ -206,17 +232,11 @@ def merge_customer_history(store: TableStore, landing: DataFrame, history: str =
         affected = old.join(touched, old["customer_key"] == touched["t_key"], "left_semi")
         untouched = old.join(touched, old["customer_key"] == touched["t_key"], "left_anti")
         replay = affected.select(*HISTORY_COLUMNS, F.col("valid_from").alias("arrived_at"),
-                                 F.lit(0).cast("bigint").alias("line_no"), F.lit("").alias("file_name"))
+                                 "line_no", "file_name")
         merged = untouched.unionByName(customer_versions(replay.unionByName(new_rows)))
     else:
         merged = customer_versions(new_rows)
-    result = store.replace(history, merged, tag=f"history-{tag}")
-    applied = status.select(*DELIVERY)
-    if store.exists(log):
-        store.append(log, applied, tag=f"history-{tag}")
-    else:
-        store.replace(log, applied, tag=f"history-{tag}")
-    return result
+    store.replace(history, merged, tag=f"history-{tag}")
 
 
 # ---------------------------------------------------------------- running totals

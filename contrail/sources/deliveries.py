@@ -34,25 +34,32 @@ from contrail.schema import DELIVERED_TABLES, REQUIRED_COLUMNS, STAR_SCHEMA
 
 DELIVERY = ["file_name", "arrived_at"]
 
-# Split on commas that are followed by an even number of double quotes (outside quotes).
-_FIELD_SPLIT = r',(?=(?:[^"]*"[^"]*")*[^"]*$)'
-_UNQUOTED = r'^[^"]*$'
-_QUOTED = r'^"(?:[^"]|"")*"$'
-
 _BIGINT = r"^-?[0-9]+$"
 _DECIMAL = r"^-?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
 _DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
 
 
 def split_fields(line: Column) -> Column:
-    """array<string> of unquoted fields, or NULL when the quoting is malformed."""
+    """array<string> of unquoted fields, or NULL when the quoting is malformed.
+
+    Every second piece between double quotes lies outside quotes, and only commas there end a
+    field.  They become newlines, which no line holds, so the time taken is linear in the line.
+    """
     text = F.regexp_replace(line, r"\r$", "")
-    raw = F.split(text, _FIELD_SPLIT, -1)
-    well_formed = F.forall(raw, lambda f: f.rlike(_UNQUOTED) | f.rlike(_QUOTED))
+    pieces = F.split(text, '"', -1)
+    outside = F.transform(pieces, lambda p, i: F.when(i % 2 == 0, F.translate(p, ",", "\n")).otherwise(p))
+    raw = F.split(F.array_join(outside, '"'), "\n", -1)
+    quote, pair = F.lit('"'), F.lit('""')
+
+    def inner(f: Column) -> Column:
+        return f.substr(F.lit(2), F.length(f) - 2)
+
+    well_formed = F.forall(raw, lambda f: ~f.contains('"') | (
+        f.startswith('"') & f.endswith('"') & (F.length(f) > 1) & ~F.replace(inner(f), pair, F.lit("")).contains('"')))
     fields = F.transform(
         raw,
         lambda f: F.when(f == "", F.lit(None).cast("string"))
-        .when(f.startswith('"'), F.regexp_replace(f.substr(F.lit(2), F.length(f) - 2), '""', '"'))
+        .when(f.startswith('"'), F.replace(inner(f), pair, quote))
         .otherwise(f),
     )
     return F.when(well_formed, fields)
@@ -102,10 +109,11 @@ def _checks_for(table: str, fields: Column) -> tuple[Column, Column]:
     return reason, column
 
 
-def checked_lines(landing: DataFrame) -> DataFrame:
+def checked_lines(landing: DataFrame, keep_line: bool = False) -> DataFrame:
     """Data lines (after the header) with ``fields``, ``reason`` and ``column_name``.
 
-    Columns: file_name, arrived_at, table_name, line_no, fields, reason, column_name.
+    Columns: file_name, arrived_at, table_name, line_no, fields, reason, column_name, and
+    with ``keep_line`` the raw ``line``.
     Lines of a table outside the delivered star-schema tables are all ``field_count``.
     """
     # Split each line once: ``fields`` comes out of a one-element explode, so later
@@ -119,7 +127,7 @@ def checked_lines(landing: DataFrame) -> DataFrame:
         reason = F.when(F.col("table_name") == table, r).otherwise(reason)
         column = F.when(F.col("table_name") == table, c).otherwise(column)
     return data.select("file_name", "arrived_at", "table_name", "line_no", "fields",
-                       reason.alias("reason"), column.alias("column_name"))
+                       reason.alias("reason"), column.alias("column_name"), *(["line"] if keep_line else []))
 
 
 def delivery_status(landing: DataFrame, checked: DataFrame | None = None) -> DataFrame:

@@ -1,18 +1,10 @@
 """Per-airport delay metrics maintained over operated flights read as a stream.
 
-Two plans keep the same stored sums table (flight rows, delay sum and on-time
-rows per departure airport name):
-
-- flight dimension provably small: the stream joins the broadcast dimensions
-  and Spark's state store keeps the sums; each micro-batch emits the airports
-  it changed (update mode) and the sink replaces those rows;
-- otherwise: a stream-static shuffle join would send the busiest flight to one
-  task in every micro-batch, and streaming has no adaptive skew handling, so
-  each micro-batch is instead summed per flight first (as in the batch report)
-  and folded into the stored sums.
-
-Either way the stored table is written once per micro-batch under a tag naming
-the checkpoint and batch, so a restart from the checkpoint never double counts.
+Each micro-batch is summed per departure airport name, as in the batch report, and
+folded into a stored table of flight rows, delay sums and on-time rows.  The table is
+written once per micro-batch under a tag naming the checkpoint and batch, so a restart
+from the checkpoint never double counts.  The stream itself keeps no state, so it restarts
+whatever the dimensions' sizes have become since.
 """
 
 from __future__ import annotations
@@ -20,32 +12,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from contrail.functions.flight import is_on_time, total_delay
-from contrail.operators.joins import broadcast_if_small
 from contrail.plans.loads import add_totals, airport_sums
 from contrail.schema import FACT_FLIGHT
 from contrail.sources.table_store import TableStore, fresh_run_root
 from contrail.sources.tables import StarTables
-from contrail.streaming.common import batch_tag, run_to_completion, stream_parquet, upsert_by_key
+from contrail.streaming.common import batch_tag, run_to_completion, stream_parquet
 
 SUMS = "airport_delay_sums_stream"
 
 
-def airport_sums_stream(facts: DataFrame, dim_flight: DataFrame, dim_airport: DataFrame) -> DataFrame:
-    """Streaming aggregate: flight_rows, delay_sum and on_time_rows per departure airport name."""
-    flights = broadcast_if_small(dim_flight.select(F.col("flight_key").alias("f_key"), "departure_airport_key"))
-    airports = broadcast_if_small(dim_airport.select(F.col("airport_key").alias("a_key"), "airport_name"))
-    rows = facts.select("flight_key", total_delay().alias("total_delay"),
-                        F.when(is_on_time(), 1).otherwise(0).alias("on_time"))
-    joined = rows.join(flights, rows["flight_key"] == flights["f_key"]).join(
-        airports, F.col("departure_airport_key") == airports["a_key"])
-    return joined.groupBy("airport_name").agg(
-        F.count(F.lit(1)).cast("bigint").alias("flight_rows"),
-        F.sum("total_delay").cast("bigint").alias("delay_sum"),
-        F.sum("on_time").cast("bigint").alias("on_time_rows"),
-    )
-
-
 def fold_batch(store: TableStore, batch: DataFrame, tables: StarTables, tag: str) -> None:
     """Add one micro-batch of operated flights to the stored sums, once per tag."""
     if store.has_tag(SUMS, tag):
@@ -56,30 +31,12 @@ def fold_batch(store: TableStore, batch: DataFrame, tables: StarTables, tag: str
     store.replace(SUMS, sums, tag=tag)
 
 
-def flights_broadcastable(dim_flight: DataFrame) -> bool:
-    side = dim_flight.select("flight_key", "departure_airport_key")
-    return broadcast_if_small(side) is not side
-
-
 def start(spark: SparkSession, facts_path: str, tables: StarTables, store: TableStore, checkpoint: str,
-          max_files_per_trigger: int | None = None, available_now: bool = True, stateful: bool | None = None):
-    """Start the query; with ``available_now`` it stops after the data present at start.
-
-    ``stateful`` picks the plan; by default the state-store plan is used when the
-    flight dimension can be broadcast.  A checkpoint must always be resumed with
-    the plan it was started with.
-    """
+          max_files_per_trigger: int | None = None, available_now: bool = True):
+    """Start the query; with ``available_now`` it stops after the data present at start."""
     facts = stream_parquet(spark, facts_path, FACT_FLIGHT, max_files_per_trigger)
-    if stateful is None:
-        stateful = flights_broadcastable(tables.dim_flight)
-    if stateful:
-        sums = airport_sums_stream(facts, tables.dim_flight, tables.dim_airport)
-        writer = sums.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(
-            lambda batch, batch_id: upsert_by_key(store, SUMS, batch, ["airport_name"],
-                                                  batch_tag(checkpoint, batch_id)))
-    else:
-        writer = facts.writeStream.option("checkpointLocation", checkpoint).foreachBatch(
-            lambda batch, batch_id: fold_batch(store, batch, tables, batch_tag(checkpoint, batch_id)))
+    writer = facts.writeStream.option("checkpointLocation", checkpoint).foreachBatch(
+        lambda batch, batch_id: fold_batch(store, batch, tables, batch_tag(checkpoint, batch_id)))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
     return writer.start()
 

@@ -7,6 +7,10 @@ delivery is judged only once it is complete, i.e. lines with a later
 load log makes every delivery affect the tables once.  When a bounded run ends,
 the remaining pending deliveries are complete and are loaded too.
 
+Lines that arrive after their delivery was judged cannot change it any more.  They are kept
+in a table of late lines, so that every line is either loaded, rejected with its delivery,
+pending or late.
+
 Restart safety: the pending table is replaced under the batch id, so a batch
 replayed after a stop finds its tag and is skipped, and a stop between loading
 and recording the pending lines is repaired by the load log on replay.
@@ -21,12 +25,13 @@ from pyspark.sql import functions as F
 
 from contrail.plans.loads import LOAD_LOG, link_tables, load_deliveries
 from contrail.schema import DELIVERED_TABLES
-from contrail.sources.deliveries import as_timestamp
+from contrail.sources.deliveries import DELIVERY, as_timestamp
 from contrail.sources.table_store import TableStore, fresh_run_root
 from contrail.sources.tables import LANDING_CSV
 from contrail.streaming.common import batch_tag, run_to_completion, stream_parquet
 
 PENDING = "ingest.pending_lines"
+LATE = "ingest.late_lines"
 # Arrival times cross to the driver as zone-less text, so no time zone can shift them.
 _TEXT_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSSSS"
 _PY_FORMAT = "%Y-%m-%d %H:%M:%S.%f"
@@ -38,6 +43,21 @@ def _pending(store: TableStore, spark: SparkSession) -> DataFrame:
     return spark.createDataFrame([], LANDING_CSV)
 
 
+def _without_late(store: TableStore, batch: DataFrame, tag: str) -> DataFrame:
+    """Store the batch's lines whose delivery was judged before, and return the others.
+
+    They are stored before the batch loads anything, so a replay finds the same ones.
+    """
+    if not store.exists(LATE):
+        store.replace(LATE, batch.limit(0).withColumn("batch", F.lit(tag)), tag="initial")
+    if not store.has_tag(LATE, tag):
+        judged = store.read(LOAD_LOG).select(*DELIVERY) if store.exists(LOAD_LOG) else batch.select(*DELIVERY).limit(0)
+        late = batch.join(judged, DELIVERY, "left_semi")
+        store.append(LATE, late.select(*batch.columns, F.lit(tag).alias("batch")), tag=tag)
+    late = store.read(LATE).where(F.col("batch") == tag).select(*DELIVERY).distinct()
+    return batch.join(late, DELIVERY, "left_anti").select(*batch.columns)
+
+
 def ingest_batch(store: TableStore, batch: DataFrame, tag: str, lateness: timedelta = timedelta(0)) -> None:
     """Add a micro-batch of lines (named by ``tag``), load every delivery that is now complete.
 
@@ -47,7 +67,8 @@ def ingest_batch(store: TableStore, batch: DataFrame, tag: str, lateness: timede
     """
     if store.has_tag(PENDING, tag):
         return
-    lines = _pending(store, batch.sparkSession).unionByName(batch.select(*LANDING_CSV.fieldNames()))
+    batch = _without_late(store, batch.select(*LANDING_CSV.fieldNames()), tag)
+    lines = _pending(store, batch.sparkSession).unionByName(batch)
     newest = lines.agg(F.date_format(F.max("arrived_at"), _TEXT_FORMAT)).first()[0]
     if newest is not None:
         edge = datetime.strptime(newest, _PY_FORMAT) - lateness

@@ -97,19 +97,21 @@ def test_streaming_ingest_equals_batch_load(spark, request, which, scratch_dir):
 
 
 @pytest.mark.parametrize("which", ["sf001", "odd"])
-def test_streaming_fold_plan_with_restart(spark, request, which, scratch_dir):
-    """The plan for a flight dimension too large to broadcast gives the same sums."""
+def test_streaming_restarts_after_the_broadcast_limit_changes(spark, request, which, scratch_dir):
+    """The flight dimension is broadcast before the restart and too large for it afterwards."""
     folder = request.getfixturevalue(which)
     files = _split(f"{folder}/fact_flight.parquet", f"{scratch_dir}/all", 5)
     live = f"{scratch_dir}/live"
     tables = StarTables(spark, folder)
     store = TableStore(spark, f"{scratch_dir}/store")
     _move_in(files[:2], live)
-    run_to_completion(sap.start(spark, live, tables, store, f"{scratch_dir}/cp", max_files_per_trigger=1,
-                                stateful=False))
+    run_to_completion(sap.start(spark, live, tables, store, f"{scratch_dir}/cp", max_files_per_trigger=1))
     _move_in(files[2:], live)
-    run_to_completion(sap.start(spark, live, tables, store, f"{scratch_dir}/cp", max_files_per_trigger=1,
-                                stateful=False))
+    spark.conf.set("contrail.broadcast.maxBytes", "1")
+    try:
+        run_to_completion(sap.start(spark, live, tables, store, f"{scratch_dir}/cp", max_files_per_trigger=1))
+    finally:
+        spark.conf.unset("contrail.broadcast.maxBytes")
     want = airport_performance(tables.fact_flight, tables.dim_flight, tables.dim_airport)
     assert_same_rows(sap.current_metrics(store), want.toPandas())
 
@@ -130,3 +132,19 @@ def test_streaming_ingest_tolerates_out_of_order_files_with_lateness(spark, sf00
                                 lateness=timedelta(days=400)))
     sdi.flush(store, spark)
     assert_same_rows(sdi.delivery_log(store), run_star_schema_csv_load(spark, sf001).toPandas())
+
+
+def test_streaming_ingest_accounts_for_late_lines(spark, sf001, scratch_dir):
+    """Files in another order bring lines of deliveries that were judged already."""
+    files = _split(f"{sf001}/landing_csv.parquet", f"{scratch_dir}/all", 4, sort_by="arrived_at")
+    for i, path in enumerate(files):
+        os.utime(path, (1_700_000_000 + (i ^ 1), 1_700_000_000 + (i ^ 1)))
+    store = TableStore(spark, f"{scratch_dir}/store")
+    link_tables(store, sf001, DELIVERED_TABLES)
+    _move_in(files, f"{scratch_dir}/live")
+    run_to_completion(sdi.start(spark, f"{scratch_dir}/live", store, f"{scratch_dir}/cp", max_files_per_trigger=1))
+    sdi.flush(store, spark)
+    judged = sdi.delivery_log(store).agg({"data_rows": "sum"}).first()[0]
+    late = store.read(sdi.LATE).where("line_no > 1").count()
+    assert late > 0
+    assert judged + late == read_landing(spark, sf001).where("line_no > 1").count()
