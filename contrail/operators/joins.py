@@ -9,12 +9,14 @@ from pyspark.sql import functions as F
 BROADCAST_LIMIT_CONF = "contrail.broadcast.maxBytes"
 DEFAULT_BROADCAST_LIMIT = 32 * 1024 * 1024
 
-# A key is hot when it holds at least this share of the large side's rows.
+# A key is hot when it holds at least this share of the large side's rows.  Unless it is set, the
+# share falls with the number of shuffle partitions, so that no other key outgrows a few of them.
 HOT_KEY_SHARE_CONF = "contrail.skew.hotKeyShare"
-DEFAULT_HOT_KEY_SHARE = 0.02
-# Number of tasks a hot key is spread over.
+LARGEST_HOT_KEY_SHARE = 0.02
+LEAST_HOT_KEY_SHARE = 0.0002
+# Number of tasks a hot key is spread over: all shuffle partitions, unless it is set.
 SALT_BUCKETS_CONF = "contrail.skew.saltBuckets"
-DEFAULT_SALT_BUCKETS = 32
+LEAST_SALT_BUCKETS = 32
 
 
 def _conf(df: DataFrame, key: str, default):
@@ -53,6 +55,16 @@ def can_broadcast(df: DataFrame, limit: int | None = None) -> bool:
     return size is not None and 0 <= size <= limit
 
 
+def skew_limits(partitions: int) -> tuple[float, int]:
+    """The share from which a key is hot, and the salts for it, in a shuffle of so many partitions."""
+    share = min(LARGEST_HOT_KEY_SHARE, max(LEAST_HOT_KEY_SHARE, 4 / partitions))
+    return share, max(LEAST_SALT_BUCKETS, partitions)
+
+
+def _shuffle_partitions(df: DataFrame) -> int:
+    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def hot_keys(df: DataFrame, key: str, share: float | None = None) -> list:
     """Non-NULL values of ``key`` that may hold at least ``share`` of ``df``'s rows.
 
@@ -62,7 +74,7 @@ def hot_keys(df: DataFrame, key: str, share: float | None = None) -> list:
     ``1 / share`` keys come back, which bounds what reaches the driver.
     """
     if share is None:
-        share = _conf(df, HOT_KEY_SHARE_CONF, DEFAULT_HOT_KEY_SHARE)
+        share = _conf(df, HOT_KEY_SHARE_CONF, skew_limits(_shuffle_partitions(df))[0])
     row = df.select(key).stat.freqItems([key], support=share).first()
     return [k for k in (row[0] if row else []) if k is not None]
 
@@ -82,7 +94,8 @@ def skew_safe_join(
     rows of hot keys of ``large`` are spread over ``buckets`` salt values (hashed
     from the whole row, so a retried task salts identically) and the matching
     ``small`` rows are replicated once per salt; all other keys join with salt 0.
-    NULL keys never match, as in SQL.  ``how`` is 'inner' or 'left'.
+    NULL keys never match, as in SQL; a left join keeps their rows and spreads them
+    like those of a hot key.  ``how`` is 'inner' or 'left'.
     """
     if how not in ("inner", "left"):
         raise ValueError("skew_safe_join supports 'inner' and 'left'")
@@ -91,12 +104,12 @@ def skew_safe_join(
     if small_b is not small:
         return large.join(small_b, cond, how)
     hot = hot_keys(large, large_key, share)
-    if not hot:
+    if not hot and how == "inner":
         return large.join(small, cond, how)
     if buckets is None:
-        buckets = _conf(large, SALT_BUCKETS_CONF, DEFAULT_SALT_BUCKETS)
+        buckets = _conf(large, SALT_BUCKETS_CONF, skew_limits(_shuffle_partitions(large))[1])
     salt_l, salt_s = "__salt_l", "__salt_s"
-    is_hot_l = F.col(large_key).isin(hot)
+    is_hot_l = F.col(large_key).isNull() | F.col(large_key).isin(hot)
     large_s = large.withColumn(
         salt_l,
         F.when(is_hot_l, F.pmod(F.xxhash64(*[F.col(c) for c in large.columns]), F.lit(buckets)))

@@ -149,15 +149,19 @@ def repeat_customer_rate_by_month(fact_booking, dim_date) -> DataFrame:
     return out.withColumn("repeat_rate", (F.col("repeat_customers") / F.col("customers")).cast("double"))
 
 
-def approx_distinct_customers_by_route(fact_booking, dim_flight, relative_sd: float = 0.01) -> DataFrame:
-    """Exact booking rows and a HyperLogLog++ estimate of distinct customers per route."""
-    pairs = fact_booking.where(F.col("customer_key").isNotNull() & F.col("flight_key").isNotNull()).groupBy(
-        "flight_key", "customer_key").agg(F.count(F.lit(1)).alias("b_rows"))
-    joined = attach(pairs, dim_flight, "flight_key", "flight_key",
+def approx_distinct_customers_by_route(fact_booking, dim_flight, sketch_bits: int = 14) -> DataFrame:
+    """Exact booking rows and a HyperLogLog estimate of distinct customers per route.
+
+    Each flight's bookings become one sketch before anything is shuffled; a route's sketch is the union of its flights'.
+    """
+    per_flight = fact_booking.where(F.col("customer_key").isNotNull() & F.col("flight_key").isNotNull()).groupBy(
+        "flight_key").agg(F.count(F.lit(1)).alias("b_rows"),
+                          F.hll_sketch_agg("customer_key", F.lit(sketch_bits)).alias("b_customers"))
+    joined = attach(per_flight, dim_flight, "flight_key", "flight_key",
                     {"departure_airport_key": "departure_airport_key", "arrival_airport_key": "arrival_airport_key"})
     return joined.groupBy(*ROUTE).agg(
         F.sum("b_rows").cast("bigint").alias("booking_rows"),
-        F.approx_count_distinct("customer_key", relative_sd).cast("bigint").alias("customers"),
+        F.hll_sketch_estimate(F.hll_union_agg("b_customers")).cast("bigint").alias("customers"),
     )
 
 

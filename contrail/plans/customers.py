@@ -4,9 +4,11 @@ Identity clusters are connected components of customer keys linked by a shared
 normalised email or phone.  They are computed by min-label propagation on the
 bipartite graph of keys and contact values: each round, every contact value
 takes the smallest label of its keys, then every key the smallest label of its
-values.  Both steps are aggregations (map-side combined, so one contact value
-shared by a third of all customers is still one row per task), the joins go
-through ``skew_safe_join``, and every round's labels are stored to cut lineage.
+values.  The key that gave the old label takes the smaller one too, and every
+label is then replaced by its own label, so long chains need few rounds.  The
+minima are aggregations (map-side combined, so one contact value shared by a
+third of all customers is still one row per task), the joins go through
+``skew_safe_join``, and every round's labels are stored to cut lineage.
 """
 
 from __future__ import annotations
@@ -19,8 +21,6 @@ from contrail.operators.joins import skew_safe_join
 from contrail.sources.table_store import TableStore, fresh_run_root
 from contrail.sources.tables import StarTables
 
-MAX_ROUNDS = 1000
-
 
 # ---------------------------------------------------------------- masking
 
@@ -55,7 +55,7 @@ def contact_edges(dim_customer: DataFrame) -> DataFrame:
     return emails.unionByName(phones).distinct()
 
 
-def identity_clusters(store: TableStore, dim_customer: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
+def identity_clusters(store: TableStore, dim_customer: DataFrame) -> DataFrame:
     """customer_key, cluster_id (smallest key of its cluster) and cluster_size."""
     store.replace("clusters.edges", contact_edges(dim_customer))
     edges = store.read("clusters.edges")
@@ -63,23 +63,28 @@ def identity_clusters(store: TableStore, dim_customer: DataFrame, max_rounds: in
         "clusters.labels",
         dim_customer.where(F.col("customer_key").isNotNull()).select("customer_key").distinct()
         .withColumn("label", F.col("customer_key")))
-    for _ in range(max_rounds):
+    while True:
         with_label = skew_safe_join(edges, labels.withColumnRenamed("customer_key", "l_key"),
                                     "customer_key", "l_key")
         contact_label = with_label.groupBy("contact").agg(F.min("label").alias("c_label"))
         back = skew_safe_join(edges, contact_label.withColumnRenamed("contact", "c_contact"),
                               "contact", "c_contact")
-        offered = back.groupBy("customer_key").agg(F.min("c_label").alias("offer"))
-        nxt = labels.join(offered, "customer_key", "left").select(
-            "customer_key", F.least("label", F.coalesce("offer", "label")).alias("label"),
-            (F.coalesce(F.col("offer"), F.col("label")) < F.col("label")).alias("changed"))
+        nearest = back.groupBy("customer_key").agg(F.min("c_label").alias("offer"))
+        # The key whose number is the label takes the offer too, and with it all keys of that label.
+        offered = (
+            labels.join(nearest, "customer_key")
+            .select(F.explode(F.array("customer_key", "label")).alias("customer_key"), "offer")
+            .groupBy("customer_key").agg(F.min("offer").alias("offer"))
+        )
+        nearer = store.replace("clusters.nearer", labels.join(offered, "customer_key", "left").select(
+            "customer_key", F.col("label").alias("before"), F.least("label", "offer").alias("label")))
+        jumps = nearer.select(F.col("customer_key").alias("j_key"), F.col("label").alias("jump"))
+        nxt = skew_safe_join(nearer, jumps, "label", "j_key").select(
+            "customer_key", F.col("jump").alias("label"), (F.col("jump") < F.col("before")).alias("changed"))
         stored = store.replace("clusters.labels", nxt)
+        labels = stored.drop("changed")
         if stored.where("changed").isEmpty():
-            labels = stored.drop("changed")
             break
-        labels = stored.drop("changed")
-    else:
-        raise RuntimeError(f"identity clusters did not converge in {max_rounds} rounds")
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).cast("bigint").alias("cluster_size"))
     joined = skew_safe_join(labels, sizes.withColumnRenamed("label", "s_label"), "label", "s_label")
     return joined.select("customer_key", F.col("label").cast("bigint").alias("cluster_id"), "cluster_size")

@@ -284,24 +284,30 @@ def fold_deliveries(store: TableStore, tables: StarTables, landing: DataFrame,
     double counting and a rerun on the same deliveries changes nothing.  The
     first run sums the stored facts.  Pending deliveries are folded in
     ``arrived_at`` order, ``deliveries_per_fold`` at a time (all at once by
-    default; 1 folds them one by one).  Returns the means.
+    default; 1 folds them one by one).  Only their lines are parsed; rejected ones
+    add nothing and are listed too.  Returns the means.
     """
     if not store.exists(TOTALS):
         initial = airport_sums(tables.fact_flight, tables.dim_flight, tables.dim_airport)
         store.replace(TOTALS, _totals_rows(initial).unionByName(_applied_rows(
             landing.select(*DELIVERY).limit(0))), tag="initial")
-    rows = store.replace("deliveries.fact_flight_accepted", scan_accepted(landing, "fact_flight"))
+
+    def not_applied(frame: DataFrame) -> DataFrame:
+        applied = store.read(TOTALS).where(F.col("kind") == "applied").select(*[F.col(c).alias(f"a_{c}") for c in DELIVERY])
+        return frame.join(broadcast_if_small(applied), _delivery_cond(frame, applied, "a_"), "left_anti")
+
+    lines = not_applied(landing.where(F.col("table_name") == "fact_flight"))
+    waiting = store.replace("deliveries.fold_waiting", lines.select(*DELIVERY).distinct())
+    rows = store.replace("deliveries.fact_flight_accepted", scan_accepted(lines, "fact_flight"))
     while True:
         current = store.read(TOTALS)
-        applied = current.where(F.col("kind") == "applied").select(*[F.col(c).alias(f"a_{c}") for c in DELIVERY])
-        pending = rows.join(broadcast_if_small(applied), _delivery_cond(rows, applied, "a_"), "left_anti")
-        order = pending.select(*DELIVERY).distinct().orderBy("arrived_at", "file_name")
+        order = not_applied(waiting).orderBy("arrived_at", "file_name")
         chunk = order.limit(deliveries_per_fold) if deliveries_per_fold else order
         chunk = store.replace("deliveries.fold_chunk", chunk)
         if chunk.isEmpty():
             break
         chosen = broadcast_if_small(chunk.select(*[F.col(c).alias(f"c_{c}") for c in DELIVERY]))
-        picked = pending.join(chosen, _delivery_cond(pending, chosen, "c_"), "left_semi")
+        picked = rows.join(chosen, _delivery_cond(rows, chosen, "c_"), "left_semi")
         old_sums = current.where(F.col("kind") == "total").drop("kind", *DELIVERY)
         new_sums = add_totals(old_sums, airport_sums(picked.drop(*DELIVERY, "line_no"), tables.dim_flight,
                                                        tables.dim_airport))

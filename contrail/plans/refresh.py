@@ -67,12 +67,21 @@ GROUP BY s.airport_name
 """
 
 # The whole computation as one statement, for engines or users that want SQL text only.
+# Facts are summed per flight before the joins, so a busy flight is one row in them.
 AIRPORT_PERFORMANCE_TEXT = """
+WITH per_flight AS (
+    SELECT flight_key,
+           COUNT(*) AS flown,
+           SUM(COALESCE(departure_delay, 0) + COALESCE(arrival_delay, 0)) AS delay,
+           COUNT_IF(COALESCE(departure_delay, 0) + COALESCE(arrival_delay, 0) <= 0) AS on_time
+    FROM IDENTIFIER(:fact_flight)
+    WHERE flight_key IS NOT NULL
+    GROUP BY flight_key
+)
 SELECT a.airport_name,
-       CAST(AVG(COALESCE(f.departure_delay, 0) + COALESCE(f.arrival_delay, 0)) AS DOUBLE) AS average_total_delay,
-       CAST(AVG(CASE WHEN COALESCE(f.departure_delay, 0) + COALESCE(f.arrival_delay, 0) <= 0 THEN 1 ELSE 0 END)
-            AS DOUBLE) AS on_time_percentage
-FROM IDENTIFIER(:fact_flight) AS f
+       CAST(SUM(f.delay) / SUM(f.flown) AS DOUBLE) AS average_total_delay,
+       CAST(SUM(f.on_time) / SUM(f.flown) AS DOUBLE) AS on_time_percentage
+FROM per_flight AS f
 JOIN IDENTIFIER(:dim_flight) AS df ON f.flight_key = df.flight_key
 JOIN IDENTIFIER(:dim_airport) AS a ON df.departure_airport_key = a.airport_key
 GROUP BY a.airport_name
@@ -153,14 +162,14 @@ def staged_refresh(spark: SparkSession, tables: StarTables, store: TableStore, s
 def chained_refresh(tables: StarTables, store: TableStore | None = None, suffix: str = "_spark") -> DataFrame:
     """The three steps as one chain, each taking the previous frame.
 
-    Without a store the result is one lazy plan.  With a store, each step's frame
-    is written and its read-back feeds the next step, so no step is computed twice.
+    Without a store nobody reads the rows of the first two steps, so the chain is one lazy
+    plan that sums the facts before it joins them.  With a store, each step's frame is
+    written and its read-back feeds the next step, so no step is computed twice.
     """
-    step1 = flight_delays(tables.fact_flight)
     if store is None:
-        return airport_metrics(delays_with_airports(step1, tables.dim_flight, tables.dim_airport))
+        return airport_performance(tables.fact_flight, tables.dim_flight, tables.dim_airport)
     t1, t2, t3 = step_tables(suffix)
-    step1 = store.replace(t1, step1)
+    step1 = store.replace(t1, flight_delays(tables.fact_flight))
     step2 = store.replace(t2, delays_with_airports(step1, tables.dim_flight, tables.dim_airport))
     return store.replace(t3, airport_metrics(step2))
 

@@ -4,8 +4,8 @@ Format: one header of column names, commas, RFC 4180 quoting with doubled
 quotes, NULL as an empty field and the empty string as ``""``, dates
 ``yyyy-MM-dd``, lower-case booleans, decimals in plain notation.  Leading and
 trailing spaces are kept.  Reading never infers types, and ``FAILFAST`` makes
-any malformed row fail the read.  Records must not span lines, so each file
-stays splittable across tasks.
+any malformed row fail the read.  Quoted fields may hold line breaks, so one
+task reads a whole file; files are as large as the tasks that wrote them.
 """
 
 from __future__ import annotations
@@ -41,6 +41,6 @@ def read_csv_folder(spark: SparkSession, path: str | list[str], schema: T.Struct
     return (
         spark.read.schema(schema).options(**_COMMON)
         .option("mode", "FAILFAST").option("nullValue", None).option("emptyValue", "")
-        .option("multiLine", "false")
+        .option("multiLine", "true")
         .csv(path)
     )

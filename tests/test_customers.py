@@ -77,3 +77,26 @@ def test_chain_links_transitively(spark, scratch_dir):
     got = {r.customer_key: (r.cluster_id, r.cluster_size)
            for r in c.identity_clusters(TableStore(spark, scratch_dir), df).collect()}
     assert got == {5: (2, 4), 4: (2, 4), 3: (2, 4), 2: (2, 4), 1: (1, 1)}
+
+
+def test_a_long_chain_needs_few_rounds(spark, scratch_dir):
+    import random
+
+    from contrail.schema import DIM_CUSTOMER
+
+    # Made-up customers in one chain: each shares an email with the one before or a phone with the next.
+    keys = random.Random(5).sample(range(1, 5001), 600)
+    rows = [(k, f"C{k}", None, None, f"m{(i + 1) // 2}@x.test", f"555000{1000 + i // 2}", None, None, None, None, None)
+            for i, k in enumerate(keys)]
+
+    class CountingStore(TableStore):
+        rounds = 0
+
+        def replace(self, table, *args, **kwargs):
+            self.rounds += table == "clusters.labels"
+            return super().replace(table, *args, **kwargs)
+
+    store = CountingStore(spark, scratch_dir)
+    got = c.identity_clusters(store, spark.createDataFrame(rows, DIM_CUSTOMER)).collect()
+    assert {(r.cluster_id, r.cluster_size) for r in got} == {(min(keys), 600)} and len(got) == 600
+    assert store.rounds <= 20

@@ -83,3 +83,28 @@ def test_salted_join_equals_plain_join(spark, star):
     finally:
         spark.conf.unset("contrail.broadcast.maxBytes")
         spark.conf.unset("contrail.skew.hotKeyShare")
+
+
+def test_left_join_spreads_rows_without_a_key(spark):
+    large = spark.range(4000).select(F.when(F.col("id") % 4 == 0, F.col("id")).alias("flight_key"), "id")
+    small = spark.range(0, 4000, 8).select(F.col("id").alias("k"), (F.col("id") * 2).alias("twice"))
+    settings = {"contrail.broadcast.maxBytes": "0", "spark.sql.adaptive.enabled": "false",
+                "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    before = {name: spark.conf.get(name, None) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        joined = skew_safe_join(large, small, "flight_key", "k", how="left")
+        per_task = joined.where("flight_key is null").groupBy(F.spark_partition_id()).count().collect()
+        assert sum(r["count"] for r in per_task) == 3000 and max(r["count"] for r in per_task) < 1500
+        assert joined.count() == 4000 and joined.where("twice = 2 * flight_key").count() == 500
+    finally:
+        for name, value in before.items():
+            spark.conf.unset(name) if value is None else spark.conf.set(name, value)
+
+
+def test_skew_limits_follow_the_partitions():
+    from contrail.operators.joins import skew_limits
+
+    assert skew_limits(8) == (0.02, 32)
+    assert skew_limits(10_000) == (0.0004, 10_000)

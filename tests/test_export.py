@@ -28,3 +28,15 @@ def test_empty_string_null_and_tricky_text_survive(spark, scratch_dir):
     write_csv_folder(df, scratch_dir + "/a")
     back = read_csv_folder(spark, scratch_dir + "/a", DIM_AIRPORT)
     assert sorted(back.collect()) == sorted(df.collect())
+
+
+def test_line_breaks_inside_text_survive(spark, scratch_dir):
+    from contrail.schema import DIM_AIRPORT
+    from contrail.sources.csv_files import read_csv_folder, write_csv_folder
+
+    # Made-up airport rows whose text holds line breaks.
+    rows = [(1, "AAA", "Two\nlines", "a\n\n", 'quoted "\n" break', None, None, None),
+            (2, "BBB", "one line", "\n", "\r\n", None, None, None)]
+    df = spark.createDataFrame(rows, DIM_AIRPORT)
+    write_csv_folder(df.repartition(1), scratch_dir + "/a")
+    assert sorted(read_csv_folder(spark, scratch_dir + "/a", DIM_AIRPORT).collect()) == sorted(df.collect())

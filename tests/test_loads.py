@@ -183,3 +183,18 @@ def test_folding_in_steps_and_again_changes_nothing(spark, odd, scratch_dir):
     scanned = loads.scan_accepted(landing, "fact_flight").drop("file_name", "arrived_at", "line_no")
     full = airport_performance(t.fact_flight.unionByName(scanned), t.dim_flight, t.dim_airport)
     assert_same_rows(again, full.toPandas())
+
+
+def test_a_second_fold_parses_only_new_deliveries(spark, odd, scratch_dir, monkeypatch):
+    t = StarTables(spark, odd)
+    landing = read_landing(spark, odd).where(F.col("table_name") == "fact_flight")
+    newest = landing.agg(F.max("arrived_at")).first()[0]
+    parsed = []
+    plain = loads.scan_accepted
+    monkeypatch.setattr(loads, "scan_accepted", lambda lines, table: parsed.append(lines.count()) or plain(lines, table))
+    store = TableStore(spark, scratch_dir)
+    loads.fold_deliveries(store, t, landing.where(F.col("arrived_at") < newest))
+    loads.fold_deliveries(store, t, landing)
+    loads.fold_deliveries(store, t, landing)
+    new = landing.where(F.col("arrived_at") == newest).count()
+    assert parsed == [landing.count() - new, new, 0]
