@@ -12,8 +12,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     """``node`` and ``component`` (the component's smallest node) for each node that has a link.
 
     ``links`` has two columns of nodes.  In each round a node takes the smallest label
-    among its neighbours and then that label's own label, so that even long chains need
-    few rounds.
+    among its neighbours, hands it to the node that gave its old label, and then takes that
+    label's own label, so that even long chains need few rounds.
     """
     a, b = links.columns
     both = links.select(F.col(a).alias("node"), F.col(b).alias("other"))
@@ -28,7 +28,13 @@ def connected_components(links: DataFrame) -> DataFrame:
             .groupBy("node")
             .agg(F.min("component").alias("near"))
         )
-        joined = labels.join(nearest, "node").select("node", "component", F.least("component", "near").alias("next"))
+        offered = (
+            labels.join(nearest, "node")
+            .select(F.explode(F.array("node", "component")).alias("node"), "near")
+            .groupBy("node")
+            .agg(F.min("near").alias("near"))
+        )
+        joined = labels.join(offered, "node").select("node", "component", F.least("component", "near").alias("next"))
         jumps = labels.select(F.col("node").alias("next"), F.col("component").alias("jump"))
         labels = stored(
             joined.join(jumps, "next", "left").select(
