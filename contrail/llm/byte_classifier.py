@@ -137,25 +137,31 @@ class ByteScorer:
         return pa.array((1 / (1 + np.exp(-(features @ self.network.output + self.network.bias)))).astype(float))
 
 
-def learn_quality(labelled: DataFrame) -> ByteNetwork:
+def learn_quality(documents: DataFrame, labels: DataFrame) -> ByteNetwork:
     """Learn ``quality`` (1 is good) from a bounded sample of labelled documents.
 
-    About ``SAMPLE_DOCUMENTS`` of each class are used, weighted by their class's share.  Rows
-    without a text or a label are not.  The sample depends only on the rows.
+    At most ``SAMPLE_DOCUMENTS`` labels of each class are used, weighted by their class's share.
+    They are chosen before any text is read, so texts are scanned once and never shuffled.
+    Documents without a text or a label are not used; of repeated ids one text is.  The
+    sample depends only on the rows.
     """
-    labelled = labelled.select("doc_id", "text", "quality").filter("text is not null and quality in (0, 1)")
-    sizes = {r["quality"]: r["count"] for r in labelled.groupBy("quality").count().collect()}
-    size = F.when(F.col("quality") == 1, sizes.get(1, 1)).otherwise(sizes.get(0, 1))
+    labels = labels.select("doc_id", "quality").filter("doc_id is not null and quality in (0, 1)")
+    sizes = {r["quality"]: r["count"] for r in labels.groupBy("quality").count().collect()}
+    by_chance = [F.xxhash64("doc_id"), F.col("doc_id")]
+    bad, good = (labels.filter(F.col("quality") == q).orderBy(*by_chance).limit(SAMPLE_DOCUMENTS) for q in (0, 1))
     rows = (
-        labelled.filter(F.pmod(F.xxhash64("doc_id"), size) < SAMPLE_DOCUMENTS)
-        .select("doc_id", F.substring("text", 1, SAMPLE_CHARACTERS).alias("text"), "quality")
+        documents.select("doc_id", F.substring("text", 1, SAMPLE_CHARACTERS).alias("text"))
+        .filter("text is not null")
+        .join(F.broadcast(bad.union(good)), "doc_id")
+        .groupBy("doc_id", "quality")
+        .agg(F.min("text").alias("text"))
         .collect()
     )
-    rows.sort(key=lambda r: (r["doc_id"] is None, r["doc_id"], r["text"]))
+    rows.sort(key=lambda r: (r["doc_id"], r["quality"]))
     network = ByteNetwork()
-    labels = np.array([r["quality"] for r in rows], np.float32)
+    classes = np.array([r["quality"] for r in rows], np.float32)
     shares = [sizes[r["quality"]] / min(sizes[r["quality"]], SAMPLE_DOCUMENTS) for r in rows]
-    network.learn([r["text"].encode() for r in rows], labels, np.array(shares, np.float32))
+    network.learn([r["text"].encode() for r in rows], classes, np.array(shares, np.float32))
     return network
 
 
@@ -167,7 +173,7 @@ def quality_score(network: ByteNetwork) -> Callable[[Column], Column]:
 def score_quality(documents: DataFrame, labels: DataFrame, held_out: int = 0, folds: int = 5) -> DataFrame:
     """Per document: its score and verdict, learned from labels outside the fold ``held_out``."""
     fold = F.pmod(F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit("")).cast("binary")), F.lit(folds))
-    network = learn_quality(documents.select("doc_id", "text").join(labels.filter(fold != held_out), "doc_id"))
+    network = learn_quality(documents, labels.filter(fold != held_out))
     return documents.select(
         "doc_id", (fold == held_out).alias("held_out"), quality_score(network)(F.col("text")).alias("score")
     ).withColumn("predicted", (F.col("score") >= THRESHOLD).cast("int"))

@@ -99,16 +99,18 @@ class LanguageProfiles:
 def learn_languages(labelled: DataFrame) -> LanguageProfiles:
     """Learn from a bounded sample: ``SAMPLE_DOCUMENTS`` documents of each language on average, fewer if there are fewer.
 
-    Rows without text or language are not used.  The sample depends only on the rows.
+    Rows without text or language are not used; of repeated ids one text is.  The sample depends only on the rows.
     """
     labelled = labelled.select("doc_id", "text", "lang").filter("text is not null and lang is not null")
     sizes = labelled.groupBy("lang").count().withColumnRenamed("lang", "_lang")
     chosen = (
         labelled.join(F.broadcast(sizes) if sizes.count() < 10_000 else sizes, F.col("lang") == F.col("_lang"))
         .filter(F.pmod(F.xxhash64("doc_id"), F.col("count")) < SAMPLE_DOCUMENTS)
-        .select("lang", F.substring("text", 1, SAMPLE_CHARACTERS).alias("text"))
+        .groupBy("lang", "doc_id")
+        .agg(F.min(F.substring("text", 1, SAMPLE_CHARACTERS)).alias("text"))
         .collect()
     )
+    chosen.sort(key=lambda r: (r["lang"], r["text"]))
     return LanguageProfiles([r["text"] for r in chosen], [r["lang"] for r in chosen])
 
 

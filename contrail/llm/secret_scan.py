@@ -83,10 +83,10 @@ def find_secrets(documents: DataFrame, repository: str = "source", owner: str =
         F.coalesce(F.col(owner).cast("string"), F.lit("")).alias("owner"),
         text_function(_scan, _FOUND)(F.col("text")).alias("found"),
     )
-    # Read twice below; the texts are scanned once.
+    # Read twice below; the texts are scanned once, and each row keeps its number.
     stored = fresh_run_root(documents.sparkSession, "secret-scan")
-    scanned.select("*", "found.*").drop("found").write.parquet(stored)
-    scanned = documents.sparkSession.read.parquet(stored).withColumn("row", F.monotonically_increasing_id())
+    scanned.select(F.monotonically_increasing_id().alias("row"), "*", "found.*").drop("found").write.parquet(stored)
+    scanned = documents.sparkSession.read.parquet(stored)
     candidates = scanned.select("row", "repository", "owner", F.explode("candidates").alias("c")).select(
         "row", "repository", "owner", "c.*", F.sha2("c.value", 256).alias("secret")
     )
