@@ -21,8 +21,7 @@ from contrail.llm.token_units import read_tokenizer
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the classifier, learned from the folder's ``labels``, takes for good."""
-    labels = spark.read.parquet(f"{sf_dir}/labels.parquet").select("doc_id", "quality")
-    network = learn_quality(docs.select("doc_id", "text").join(labels, "doc_id"))
+    network = learn_quality(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
     scored = docs.withColumn("_score", quality_score(network)(F.col("text")))
     return scored.filter(F.col("_score") >= THRESHOLD).drop("_score")
 
