@@ -18,7 +18,9 @@ from tokenizers import Tokenizer
 from contrail.llm.text_arrays import flat_text, hash_ranges
 
 #: Remembered pieces; a worker that has met more forgets them and starts again.
-MAX_PIECES = 2_000_000
+MAX_PIECES = 500_000
+#: Texts given to the tokenizer at a time; its answers take about a hundred bytes for each token.
+TEXTS_AT_ONCE = 16
 
 _SPACE = np.zeros(256, bool)
 _SPACE[list(b" \t\n\v\f\r")] = True
@@ -84,8 +86,13 @@ class PieceEncoder:
         pieces = [data[a:b].tobytes() for a, b in zip(starts[order].tolist(), ends[order].tolist())]
         joined = int(apart.sum())
         texts = [b"".join(pieces[k : min(k + 4096, joined)]) for k in range(0, joined, 4096)] + pieces[joined:]
-        encoded = self._tokenizer.encode_batch_fast([x.decode() for x in texts], add_special_tokens=False)
-        ids = np.concatenate([np.array(e.ids, np.uint32) for e in encoded])
+        ids = np.concatenate([
+            np.array(e.ids, np.uint32)
+            for k in range(0, len(texts), TEXTS_AT_ONCE)
+            for e in self._tokenizer.encode_batch_fast(
+                [x.decode() for x in texts[k : k + TEXTS_AT_ONCE]], add_special_tokens=False
+            )
+        ])
         borders = np.concatenate(([0], np.cumsum(self._id_bytes[ids])))
         sizes = np.cumsum((ends - starts)[order])
         at = np.searchsorted(borders, sizes)
@@ -157,5 +164,9 @@ class PieceEncoder:
 
 @functools.lru_cache(maxsize=2)
 def encoder(tokenizer: str) -> PieceEncoder:
-    """One encoder for each Python worker, which keeps what it has learned between tasks."""
+    """One encoder for each Python worker, which keeps what it has learned between tasks.
+
+    Spark runs a task for each core, so the tokenizer starts no threads of its own; each would hold memory.
+    """
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     return PieceEncoder(tokenizer)
