@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 from contrail.llm.components import connected_components
 from contrail.llm.key_filter import KeyFilter
 from contrail.llm.stored import stored
-from contrail.llm.text_arrays import SPACED_LOWER, mix, text_function, window_hashes, words_of
+from contrail.llm.text_arrays import SLICE_BYTES, SPACED_LOWER, flat_text, mix, text_function, window_hashes, words_of
 
 SHINGLE = 4
 SIMILARITY = (80, 100)  # shared runs of the runs in either set
@@ -171,11 +171,26 @@ def _likely(table: pa.Table) -> pa.Table:
     return table.select(["group", "node", "probe"]).filter(pa.array(likely))
 
 
+def _few_texts(table: pa.Table) -> Iterator[pa.Table]:
+    """Cut a table between groups, so that a part has a few megabytes of texts or is a single group."""
+    _, offsets = flat_text(table["text"])
+    first = 0
+    for start, end in _ranges(table):
+        if start > first and offsets[end] - offsets[first] > SLICE_BYTES:
+            yield table.slice(first, start - first)
+            first = start
+    yield table.slice(first)
+
+
 def _links(table: pa.Table) -> pa.Table:
     """What the full sets of each group's texts connect: each node with the smallest one it is connected to.
 
     Groups of one corpus overlap, and so mostly give the same pairs.
     """
+    return pa.concat_tables(_links_of_few(part) for part in _few_texts(table))
+
+
+def _links_of_few(table: pa.Table) -> pa.Table:
     shingles, starts = shingle_sets(table["text"].combine_chunks())
     nodes, probes = table["node"].to_numpy(), table["probe"].to_numpy(zero_copy_only=False)
     sizes = np.diff(starts)
