@@ -5,92 +5,96 @@ their frequency, less a Good-Turing discount for rare ones; what the discounts f
 all other words in proportion to their own frequency, so that the chances of what may follow
 a word sum to one exactly.
 
-Frequent words (``VOCABULARY``) are modelled one by one, and all others share a class in which
-each has its own smoothed frequency.  So the tables that every task holds are bounded, while the
-counts of all words and all pairs lie in partitioned tables.  A text's score is a sum over its
-words and pairs: a task adds up what it knows and sends the rest to where its counts are.
+Every word has its own pairs, and the counts of all words and pairs lie in partitioned tables.
+Each task also holds those of frequent words and pairs, within fixed bounds.  A text's score is
+a sum over its words and pairs: a task adds up what it knows and sends the rest to where its
+counts are.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
-from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from contrail.llm.stored import stored
-from contrail.llm.text_arrays import SPACED_LOWER, Words, slices, text_function, words_of
+from contrail.llm.text_arrays import SPACED_LOWER, Words, mix, slices, text_function, words_of
 
-VOCABULARY = 65_000  # below 2**16, with the three classes below
+#: How many words and pairs each task holds at most; this changes no result.
+VOCABULARY = 200_000  # below 2**20, with the two marks below
 FREQUENT_PAIRS = 2_000_000
-RARE, END, START = 0, 1, 2
+#: Marks for the end and the start of a text; frequent words are numbered after them.
+END, START = 0, 1
+#: Other words go by their hash, from here on.
+RARE = 1 << 62
 ADDED = 0.1  # to each word's count, where single words are smoothed
 DISCOUNTED = 5  # pairs seen more often keep their frequency
 FEWEST = 2  # pairs seen less often are left to the backoff
-_GATHER = 3_000_000
-#: What a feature is; the lowest two bits of its key.
-WORD, PAIR, DOCUMENT = 0, 1, 2
-
-
-@dataclass(frozen=True)
-class Vocabulary:
-    """The frequent words' hashes in ascending order, and the class of each."""
-
-    hashes: np.ndarray
-    classes: np.ndarray
-
-    def encode(self, words: np.ndarray) -> np.ndarray:
-        if not len(self.hashes):
-            return np.full(len(words), RARE)
-        at = np.minimum(np.searchsorted(self.hashes, words), len(self.hashes) - 1)
-        return np.where(self.hashes[at] == words, self.classes[at], RARE)
+_GATHER = 2_000_000
+#: Stand in place of the word before, where a row is about a single word or a document.
+WORD, DOCUMENT = -1, -2
 
 
 def _word_keys(words: Words) -> np.ndarray:
-    return (words.hashes >> np.uint64(2)).view(np.int64)
+    return (words.hashes >> np.uint64(2)).view(np.int64) + RARE
 
 
-def _tokens(words: Words, classes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Each text's classes with an end after them, the class before each, and where texts start."""
+def _tokens(words: Words, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each text's words with an end after them, the word before each, and where texts start."""
     starts = words.rows + np.arange(len(words.rows))
-    tokens = np.insert(classes, words.rows[1:], END)
+    tokens = np.insert(codes, words.rows[1:], END)
     before = np.empty_like(tokens)
     before[1:] = tokens[:-1]
     before[starts[:-1]] = START
     return tokens, before, starts
 
 
-def _tally(texts: DataFrame, keys_of: Callable[[Words], np.ndarray]) -> DataFrame:
-    """``key`` and ``n``: how often each key occurs; tasks add up their own counts first."""
+def _find(known: np.ndarray, sought: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each value would stand in ``known``, which is sorted, and whether it does."""
+    if not len(known):
+        return np.zeros(len(sought), np.int64), np.zeros(len(sought), bool)
+    place = np.minimum(np.searchsorted(known, sought), len(known) - 1)
+    return place, known[place] == sought
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        keys, counts, size = [], [], 0
 
-        def summed() -> pa.RecordBatch:
-            distinct, place = np.unique(np.concatenate(keys), return_inverse=True)
-            n = np.bincount(place, np.concatenate(counts)).astype(np.int64)
-            return pa.RecordBatch.from_arrays([pa.array(distinct), pa.array(n)], names=["key", "n"])
+def _joint(*columns: np.ndarray) -> np.ndarray:
+    """One hash for each row of some columns."""
+    out = np.zeros(len(columns[0]), np.uint64)
+    for column in columns:
+        out = mix(out ^ mix(column.astype(np.int64).view(np.uint64) + np.uint64(1)))
+    return out
 
+
+def _tally(texts: DataFrame, names: list[str], keys_of: Callable[[Words], list[np.ndarray]]) -> DataFrame:
+    """How often (``n``) each row of keys occurs; tasks add up their own counts first."""
+
+    def summed(parts: list[list[np.ndarray]]) -> list[np.ndarray]:
+        *keys, counts = (np.concatenate(column) for column in zip(*parts))
+        _, first, place = np.unique(_joint(*keys), return_index=True, return_inverse=True)
+        return [*(column[first] for column in keys), np.bincount(place, counts, len(first)).astype(np.int64)]
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        as_batch = lambda columns: pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=[*names, "n"])
+        parts, size = [], 0
         for batch in batches:
             for column in slices(batch["text"]):
-                distinct, n = np.unique(keys_of(words_of(column, SPACED_LOWER)), return_counts=True)
-                keys.append(distinct)
-                counts.append(n)
-                size += len(distinct)
+                keys = keys_of(words_of(column, SPACED_LOWER))
+                parts.append(summed([[*keys, np.ones(len(keys[0]), np.int64)]]))
+                size += len(parts[-1][0])
                 if size > _GATHER:
-                    whole = summed()
-                    if whole.num_rows > _GATHER // 2:
-                        yield whole
-                        keys, counts, size = [], [], 0
-                    else:
-                        keys, counts, size = [whole["key"].to_numpy()], [whole["n"].to_numpy()], whole.num_rows
-        if keys:
-            yield summed()
+                    whole = summed(parts)
+                    parts, size = [whole], len(whole[0])
+                    if size > _GATHER // 2:
+                        yield as_batch(whole)
+                        parts, size = [], 0
+        if parts:
+            yield as_batch(summed(parts))
 
-    return texts.select("text").mapInArrow(count, "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
+    shape = ", ".join(f"{name} long" for name in [*names, "n"])
+    return texts.select("text").mapInArrow(count, shape).groupBy(*names).agg(F.sum("n").alias("n"))
 
 
 def discounts(seen: dict[int, int]) -> np.ndarray:
@@ -107,109 +111,104 @@ def discounts(seen: dict[int, int]) -> np.ndarray:
     return out
 
 
+def _is_frequent(counts: DataFrame, limit: int) -> Column:
+    """Whether a row is among those counted most often: as many whole steps of frequency as fit the limit."""
+    step = F.floor(8 * F.log2("n"))
+    steps = counts.groupBy(step.alias("step")).count().toArrow().to_pandas().sort_values("step")
+    fitting = steps["step"][steps["count"][::-1].cumsum()[::-1] <= limit]
+    return step >= int(fitting.min() if len(fitting) else 1 << 30)
+
+
+def _look_up(frame: DataFrame, word: str, frequent: DataFrame, others: DataFrame) -> DataFrame:
+    """Join what is known of a word; rows of frequent words stay where they are."""
+    rare = F.col(word) >= RARE
+    return frame.filter(~rare).join(F.broadcast(frequent), word).unionByName(frame.filter(rare).join(others, word))
+
+
 class BackoffModel:
     """The counts in tables, and the bounded part that every task holds."""
 
     def __init__(self, texts: DataFrame):
         spark = texts.sparkSession
-        self.words = stored(_tally(texts, _word_keys), "word-counts")
-        totals = self.words.agg(F.count("*"), F.sum("n")).first()
-        self.documents = texts.count()
-        self.tokens = (totals[1] or 0) + self.documents
-        self.distinct = totals[0] + (self.documents > 0)
-        top = self.words.orderBy(F.desc("n"), "key").limit(VOCABULARY).toArrow().to_pandas().sort_values("key")
-        self.vocabulary = Vocabulary(top["key"].to_numpy(np.int64), np.arange(len(top)) + 3)
-        # How often each class occurs, and its chance without regard to the word before.
-        self.counts = np.concatenate([[0, self.documents, 0], top["n"].to_numpy(float)])
-        rare = self.tokens - self.counts.sum()
-        self.rare_total = rare + ADDED * (totals[0] - len(top) + 1)
-        self.counts[RARE] = rare + 1  # so that a word never seen has a chance too
-        self.single = self.counts / self.counts.sum()
-
-        self.pairs = stored(_tally(texts, self._pair_keys).filter(F.col("n") > 0), "pair-counts")
-        seen = self.pairs.filter(F.col("n") <= DISCOUNTED + 1).groupBy("n").count().collect()
-        self.discounts = discounts({r["n"]: r["count"] for r in seen})
-        single = spark.createDataFrame(
-            pa.table({"next": np.arange(len(self.single)), "single": self.single}).to_pandas(), "next int, single double"
+        words = stored(_tally(texts, ["word"], lambda w: [_word_keys(w)]), "word-counts")
+        distinct, total = words.agg(F.count("*"), F.sum("n")).first()
+        documents = texts.count()
+        self.tokens = (total or 0) + documents
+        #: What smoothed counts of single words are divided by; one more word stands for all unseen ones.
+        self.scale = self.tokens + ADDED * (distinct + (documents > 0) + 1)
+        top = words.filter(_is_frequent(words, VOCABULARY)).toArrow().to_pandas().sort_values("word")
+        self.vocabulary = top["word"].to_numpy(np.int64)
+        self.counts = np.concatenate([[documents, 0], top["n"].to_numpy(float)])
+
+        pairs = stored(_tally(texts, ["before", "next"], self._pairs), "pair-counts")
+        seen = pairs.filter(F.col("n") <= DISCOUNTED + 1).groupBy("n").count().collect()
+        factors = F.lit(discounts({r["n"]: r["count"] for r in seen}).tolist())
+        kept = F.col("n") * F.when(F.col("n") <= DISCOUNTED, F.get(factors, F.col("n").cast("int"))).otherwise(1.0)
+        kept = F.when(F.col("n") >= FEWEST, kept).otherwise(0.0)
+        both_frequent = (F.col("before") < RARE) & (F.col("next") < RARE)
+        in_tasks = both_frequent & _is_frequent(pairs.filter(both_frequent), FREQUENT_PAIRS)
+        numbers = np.arange(len(self.counts))
+        valued = _look_up(
+            pairs.select("*", kept.alias("kept"), in_tasks.alias("in_tasks")), "next",
+            spark.createDataFrame(pa.table({"next": numbers, "next_n": self.counts})),
+            words.select(F.col("word").alias("next"), F.col("n").cast("double").alias("next_n")),
+        ).withColumn("single", (F.col("next_n") + ADDED) / self.scale)
+        # By the word before: what its pairs' counts are divided by, and the weight of the backoff (log10).
+        total = F.sum("n") + 1
+        left = F.greatest(1 - F.sum(F.when(F.col("kept") > 0, F.col("single")).otherwise(0.0)), F.lit(ADDED / self.scale))
+        self.histories = stored(
+            valued.groupBy("before").agg(total.alias("total"), F.log10((1 - F.sum("kept") / total) / left).alias("backoff")),
+            "histories",
         )
-        factor = F.when(F.col("n") <= DISCOUNTED, F.get(F.lit(self.discounts.tolist()), F.col("n").cast("int"))).otherwise(1.0)
-        kept = F.when(F.col("n") >= FEWEST, F.col("n") * factor)
-        histories = (
-            self.pairs.withColumn("next", F.col("key").bitwiseAND(F.lit(0xFFFF)).cast("int"))
-            .join(F.broadcast(single), "next")
-            .groupBy(F.shiftright("key", 16).alias("before"))
-            .agg(F.sum("n").alias("n"), F.sum(kept).alias("kept"), F.sum(F.when(kept > 0, F.col("single"))).alias("seen"))
-            .toArrow().to_pandas()
-            .fillna(0)
+        known = self.histories.filter(F.col("before") < RARE).toArrow()
+        self.backoff = np.zeros(len(self.counts))
+        self.backoff[known["before"].to_numpy()] = known["backoff"].to_numpy()
+        # By how much (log10) a pair is likelier than by backing off.
+        self.pairs = _look_up(valued.filter("kept > 0"), "before", spark.createDataFrame(known), self.histories).select(
+            "before", "next", "in_tasks", (F.log10(F.col("kept") / F.col("total") / F.col("single")) - F.col("backoff")).alias("gain")
         )
-        #: By the class before: what pairs' counts are divided by, and the weight of the backoff.
-        self.total, self.backoff = np.ones(len(self.single)), np.ones(len(self.single))
-        at = histories["before"].to_numpy(int)
-        total, kept_sum, left = histories["n"].to_numpy(float) + 1, histories["kept"].to_numpy(float), 1 - histories["seen"].to_numpy(float)
-        full = left < 1e-9  # every class was seen after this one, so nothing is left to back off to
-        self.total[at] = np.where(full, kept_sum, total)
-        self.backoff[at] = np.where(full, 1, (1 - kept_sum / total) / np.where(full, 1, left))
-        # The most frequent pairs, as many whole steps of frequency as fit the limit.
-        step = F.floor(8 * F.log2("n"))
-        steps = self.pairs.filter(F.col("n") >= FEWEST).groupBy(step.alias("step")).count().toArrow().to_pandas().sort_values("step")
-        fitting = steps["step"][steps["count"][::-1].cumsum()[::-1] <= FREQUENT_PAIRS]
-        frequent = self.pairs.filter((F.col("n") >= FEWEST) & (step >= int(fitting.min() if len(fitting) else 1 << 30))).toArrow().to_pandas()
-        frequent = frequent.sort_values("key")
-        self.frequent = frequent["key"].to_numpy(np.int64)
-        self.frequent_gain = self.pair_gain(self.frequent, frequent["n"].to_numpy(np.int64)).astype(np.float32)
+        frequent = self.pairs.filter("in_tasks").select(
+            F.shiftleft("before", 20).bitwiseOR(F.col("next")).alias("pair"), F.col("gain").cast("float")
+        ).toArrow().to_pandas().sort_values("pair")
+        self.frequent = frequent["pair"].to_numpy(np.int64)
+        self.frequent_gain = frequent["gain"].to_numpy(np.float32)
 
     def __getstate__(self) -> dict:
-        return {k: v for k, v in self.__dict__.items() if k not in ("words", "pairs")}
+        return {k: v for k, v in self.__dict__.items() if k not in ("histories", "pairs")}
 
-    def _pair_keys(self, words: Words) -> np.ndarray:
-        tokens, before, _ = _tokens(words, self.vocabulary.encode(_word_keys(words)))
-        return before << 16 | tokens
-
-    def pair_gain(self, keys: np.ndarray, n: np.ndarray) -> np.ndarray:
-        """By how much (log10) a pair seen ``n`` times is likelier than by backing off."""
-        before, word = keys >> 16, keys & 0xFFFF
-        chance = n * self.discounts[np.where(n <= DISCOUNTED, n, 0)] / self.total[before]
-        return np.log10(chance / (self.backoff[before] * self.single[word]))
-
-    def _is_frequent(self, pairs: np.ndarray) -> np.ndarray:
-        if not len(self.frequent):
-            return np.zeros(len(pairs), bool)
-        return self.frequent[np.minimum(np.searchsorted(self.frequent, pairs), len(self.frequent) - 1)] == pairs
+    def encode(self, words: Words) -> np.ndarray:
+        """The numbers of frequent words, and the hashes of others."""
+        keys = _word_keys(words)
+        place, found = _find(self.vocabulary, keys)
+        return np.where(found, place + START + 1, keys)
 
-    def probability(self, before: int, word: int, n: int) -> float:
-        """The chance of a class after another, given how often the pair was seen."""
-        if n >= FEWEST:
-            return n * self.discounts[n if n <= DISCOUNTED else 0] / self.total[before]
-        return self.backoff[before] * self.single[word]
+    def _pairs(self, words: Words) -> list[np.ndarray]:
+        tokens, before, _ = _tokens(words, self.encode(words))
+        return [before, tokens]
 
     def scan(self, column: pa.Array) -> pa.Array:
-        """Per text: sums over what this task knows, and the features whose counts lie elsewhere."""
+        """Per text: sums over what this task knows, and the words and pairs whose counts lie elsewhere."""
         words = words_of(column, SPACED_LOWER)
-        keys = _word_keys(words)
-        tokens, before, starts = _tokens(words, self.vocabulary.encode(keys))
+        tokens, before, starts = _tokens(words, self.encode(words))
         by_text = lambda values: np.diff(np.concatenate(([0], np.cumsum(values)))[starts])
-        rare = tokens == RARE
-        scale = np.log10(self.tokens + ADDED * (self.distinct + 1))
-        counts = np.where(rare, 0, self.counts[tokens])
-        base = np.log10(counts + ADDED) - scale
-        score = np.log10(self.backoff[before]) + np.log10(self.single[tokens])
-        score[rare] += np.log10(ADDED / self.rare_total)
-        pairs = before << 16 | tokens
-        known = self._is_frequent(pairs)
-        score[known] += self.frequent_gain[np.searchsorted(self.frequent, pairs[known])]
+        rare, after_rare = tokens >= RARE, before >= RARE
+        counts = np.where(rare, 0, self.counts[np.where(rare, 0, tokens)])
+        base = np.log10(counts + ADDED) - np.log10(self.scale)
+        score = base + np.where(after_rare, 0, self.backoff[np.where(after_rare, START, before)])
+        place, known = _find(self.frequent, np.where(rare | after_rare, -1, before << 20 | tokens))
+        score[known] += self.frequent_gain[place[known]]
         row = np.repeat(np.arange(len(column)), np.diff(starts))
-        word_rows = words.row_of_word()
-        rare_words = np.delete(rare, starts[1:] - 1)
-        features = np.concatenate([keys[rare_words] << 2 | WORD, pairs[~known] << 2 | PAIR])
-        rows = np.concatenate([word_rows[rare_words], row[~known]])
-        order = np.lexsort((features, rows))
-        features, rows = features[order], rows[order]
-        new = np.ones(len(rows), bool)
-        new[1:] = (features[1:] != features[:-1]) | (rows[1:] != rows[:-1])
-        first = np.flatnonzero(new)
-        times = np.diff(np.append(first, len(rows)))
-        lists = pa.StructArray.from_arrays([pa.array(features[first]), pa.array(times.astype(np.int32))], names=["key", "times"])
-        offsets = pa.array(np.searchsorted(rows[first], np.arange(len(column) + 1)).astype(np.int32))
+        first_words = np.concatenate([np.full(np.count_nonzero(rare), WORD), before[~known]])
+        next_words = np.concatenate([tokens[rare], tokens[~known]])
+        rows = np.concatenate([row[rare], row[~known]])
+        _, chosen, times = np.unique(_joint(rows, first_words, next_words), return_index=True, return_counts=True)
+        order = np.argsort(rows[chosen], kind="stable")
+        chosen, times = chosen[order], times[order]
+        lists = pa.StructArray.from_arrays(
+            [pa.array(first_words[chosen]), pa.array(next_words[chosen]), pa.array(times.astype(np.int32))],
+            names=["before", "next", "times"],
+        )
+        offsets = pa.array(np.searchsorted(rows[chosen], np.arange(len(column) + 1)).astype(np.int32))
         return pa.StructArray.from_arrays(
             [
                 pa.array(np.diff(starts)), pa.array(by_text(counts > 0)), pa.array(by_text(base)), pa.array(by_text(score)),
@@ -219,19 +218,14 @@ class BackoffModel:
         )
 
     def gains(self) -> DataFrame:
-        """By feature key: how much it adds to the score for each time it occurs."""
-
-        def pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                key, n = batch["key"].to_numpy(), batch["n"].to_numpy()
-                other = ~self._is_frequent(key)
-                gain = self.pair_gain(key[other], n[other]).astype(np.float32).astype(float)
-                yield pa.RecordBatch.from_arrays([pa.array(key[other] << 2 | PAIR), pa.array(gain)], names=["key", "gain"])
-
-        words = self.words.select(
-            F.shiftleft("key", 2).alias("key"), F.log10((F.col("n") + ADDED) / ADDED).alias("gain")
+        """How much words and pairs that tasks do not hold add to both scores for each time they occur."""
+        # Each occurrence of a word has one after it, so a word's total is its count and one.
+        base = F.log10((F.col("total") - 1 + ADDED) / ADDED)
+        words = self.histories.filter(F.col("before") >= RARE).select(
+            F.lit(WORD).cast("long").alias("before"), F.col("before").alias("next"), base.alias("base_gain"),
+            (base + F.col("backoff")).alias("gain"),
         )
-        return words.union(self.pairs.filter(F.col("n") >= FEWEST).mapInArrow(pairs, "key long, gain double"))
+        return words.unionByName(self.pairs.filter("not in_tasks").select("before", "next", F.lit(0.0).alias("base_gain"), "gain"))
 
 
 def model_scores(documents: DataFrame, held_out: int = 0, folds: int = 10) -> DataFrame:
@@ -242,7 +236,10 @@ def model_scores(documents: DataFrame, held_out: int = 0, folds: int = 10) -> Da
     """
     fold = F.pmod(F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit("")).cast("binary")), F.lit(folds))
     model = BackoffModel(documents.filter(fold != held_out))
-    shape = "n_tokens long, n_known long, base_score double, score double, features array<struct<key:long,times:int>>"
+    shape = (
+        "n_tokens long, n_known long, base_score double, score double, "
+        "features array<struct<before:long,next:long,times:int>>"
+    )
     scanned = documents.select(
         "doc_id",
         (fold == held_out).alias("held_out"),
@@ -251,25 +248,24 @@ def model_scores(documents: DataFrame, held_out: int = 0, folds: int = 10) -> Da
     )
     # A document's own row carries its sums through the join.
     own = F.struct(
-        F.shiftleft(F.shiftrightunsigned(F.xxhash64("row"), 2), 2).bitwiseOR(F.lit(DOCUMENT)).alias("key"),
+        F.lit(DOCUMENT).cast("long").alias("before"),
+        F.col("row").alias("next"),
         F.lit(1).alias("times"),
         F.struct("doc_id", "held_out", "s.n_tokens", "s.n_known", "s.base_score", "s.score").alias("own"),
     )
     nothing = F.lit(None).cast("struct<doc_id:long,held_out:boolean,n_tokens:long,n_known:long,base_score:double,score:double>")
     rows = scanned.select("row", F.explode(F.concat(
-        F.array(own), F.transform("s.features", lambda f: F.struct(f["key"], f["times"], nothing.alias("own")))
+        F.array(own), F.transform("s.features", lambda f: F.struct(f["before"], f["next"], f["times"], nothing.alias("own")))
     )).alias("f")).select("row", "f.*")
-    is_word = F.col("key").bitwiseAND(F.lit(3)) == WORD
-    gained = F.col("times") * F.col("gain")
     return (
-        rows.join(model.gains(), "key", "left")
+        rows.join(model.gains(), ["before", "next"], "left")
         .filter("gain is not null or own is not null")
         .groupBy("row")
         .agg(
             F.max("own").alias("own"),
-            F.sum(F.when(is_word, F.col("times"))).alias("known"),
-            F.sum(F.when(is_word, gained)).alias("base_gain"),
-            F.sum(gained).alias("gain"),
+            F.sum(F.when(F.col("before") == WORD, F.col("times"))).alias("known"),
+            F.sum(F.col("times") * F.col("base_gain")).alias("base_gain"),
+            F.sum(F.col("times") * F.col("gain")).alias("gain"),
         )
         .select(
             "own.doc_id",
