@@ -32,7 +32,6 @@ END, START = 0, 1
 RARE = 1 << 62
 ADDED = 0.1  # to each word's count, where single words are smoothed
 DISCOUNTED = 5  # pairs seen more often keep their frequency
-FEWEST = 2  # pairs seen less often are left to the backoff
 _GATHER = 2_000_000
 #: Stand in place of the word before, where a row is about a single word or a document.
 WORD, DOCUMENT = -1, -2
@@ -144,7 +143,6 @@ class BackoffModel:
         seen = pairs.filter(F.col("n") <= DISCOUNTED + 1).groupBy("n").count().collect()
         factors = F.lit(discounts({r["n"]: r["count"] for r in seen}).tolist())
         kept = F.col("n") * F.when(F.col("n") <= DISCOUNTED, F.get(factors, F.col("n").cast("int"))).otherwise(1.0)
-        kept = F.when(F.col("n") >= FEWEST, kept).otherwise(0.0)
         both_frequent = (F.col("before") < RARE) & (F.col("next") < RARE)
         in_tasks = both_frequent & _is_frequent(pairs.filter(both_frequent), FREQUENT_PAIRS)
         numbers = np.arange(len(self.counts))
@@ -155,7 +153,7 @@ class BackoffModel:
         ).withColumn("single", (F.col("next_n") + ADDED) / self.scale)
         # By the word before: what its pairs' counts are divided by, and the weight of the backoff (log10).
         total = F.sum("n") + 1
-        left = F.greatest(1 - F.sum(F.when(F.col("kept") > 0, F.col("single")).otherwise(0.0)), F.lit(ADDED / self.scale))
+        left = F.greatest(1 - F.sum("single"), F.lit(ADDED / self.scale))
         self.histories = stored(
             valued.groupBy("before").agg(total.alias("total"), F.log10((1 - F.sum("kept") / total) / left).alias("backoff")),
             "histories",
@@ -164,7 +162,7 @@ class BackoffModel:
         self.backoff = np.zeros(len(self.counts))
         self.backoff[known["before"].to_numpy()] = known["backoff"].to_numpy()
         # By how much (log10) a pair is likelier than by backing off.
-        self.pairs = _look_up(valued.filter("kept > 0"), "before", spark.createDataFrame(known), self.histories).select(
+        self.pairs = _look_up(valued, "before", spark.createDataFrame(known), self.histories).select(
             "before", "next", "in_tasks", (F.log10(F.col("kept") / F.col("total") / F.col("single")) - F.col("backoff")).alias("gain")
         )
         frequent = self.pairs.filter("in_tasks").select(
