@@ -2,9 +2,9 @@
 
 Assignments, access keys and long hexadecimal strings are reported wherever they stand.
 Other random-looking strings are candidates: across the whole corpus it is counted in how
-many repositories, and by how many owners, each of them is found.  One that a single owner
-has looks like that owner's live credential; one that many have is an example that people
-copy, a checksum or a test vector, and is left alone.
+many repositories, and by how many owners, each of them is found.  One that few owners have
+looks like a live credential, also where a document was copied a few times; one that many have
+is an example that people copy, a checksum or a test vector, and is left alone.
 """
 
 from __future__ import annotations
@@ -32,8 +32,8 @@ LEAST = {"assign": lambda m: len(m[2]) >= 6, "access": lambda m: len(m[0]) >= 20
 CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{20,}")
 #: A candidate mixes digits with letters of both cases, and has so many bits for each character.
 LEAST_ENTROPY = 3.5
-#: A candidate that more owners have is a copied example.
-MOST_OWNERS = 1
+#: A candidate that more owners have is a copied example; copies of one document reach a few owners.
+MOST_OWNERS = 10
 REDACTED = "<redacted>"
 
 _FOUND = "base array<struct<kind:string,start:int,end:int>>, candidates array<struct<start:int,end:int,value:string>>"
