@@ -1,14 +1,16 @@
 """Secret scans: find credentials in texts and tell live-looking ones from copied examples.
 
 Assignments, access keys and long hexadecimal strings are reported wherever they stand.
-Other random-looking strings are candidates: across the whole corpus it is counted in how
-many repositories, and by how many owners, each of them is found.  One that few owners have
+Other random-looking strings are candidates.  Across the whole corpus it is counted in how
+many repositories, and by how many owners, each value is found, in whichever of these forms.  One that few owners have
 looks like a live credential, also where a document was copied a few times; one that many have
-is an example that people copy, a checksum or a test vector, and is left alone.
+is an example that people copy, a checksum or a test vector.  Such a candidate is left alone,
+and a value reported for its form is marked as copied.
 """
 
 from __future__ import annotations
 
+import hashlib
 import math
 import re
 from collections import Counter
@@ -28,17 +30,22 @@ PATTERNS = {
     "access": re.compile(r"AKIA[A-Z0-9]+"),
     "hex": re.compile(r"[0-9a-f]{24,}"),
 }
+#: The part of a match that is the credential itself.
+VALUE = {"assign": 2, "access": 0, "hex": 0}
 LEAST = {"assign": lambda m: len(m[2]) >= 6, "access": lambda m: len(m[0]) >= 20, "hex": lambda m: True}
 CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{20,}")
 #: A candidate mixes digits with letters of both cases, and has so many bits for each character.
 LEAST_ENTROPY = 3.5
-#: A candidate that more owners have is a copied example; copies of one document reach a few owners.
+#: A value that more owners have is a copied example; copies of one document reach a few owners.
 MOST_OWNERS = 10
 REDACTED = "<redacted>"
 
-_FOUND = "base array<struct<kind:string,start:int,end:int>>, candidates array<struct<start:int,end:int,value:string>>"
+_FOUND = (
+    "base array<struct<kind:string,start:int,end:int>>, "
+    "values array<struct<kind:string,start:int,end:int,secret:binary>>"
+)
 _SPAN = pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32())])
-_CANDIDATE = pa.struct([("start", pa.int32()), ("end", pa.int32()), ("value", pa.string())])
+_VALUE = pa.struct([*_SPAN, ("secret", pa.binary())])
 
 
 def _entropy(text: str) -> float:
@@ -50,29 +57,35 @@ def _looks_random(text: str) -> bool:
     return all(kinds) and _entropy(text) >= LEAST_ENTROPY
 
 
-def spans_in(text: str) -> tuple[list[tuple[str, int, int]], list[tuple[int, int, str]]]:
-    """The base spans of a text by start and kind, and the candidates that touch none of them."""
-    base = [(kind, *m.span()) for kind, pattern in PATTERNS.items() for m in pattern.finditer(text) if LEAST[kind](m)]
+def spans_in(text: str) -> tuple[list[tuple[str, int, int, str]], list[tuple[str, int, int, str]]]:
+    """The base spans of a text by start and kind, and the candidates that touch none of them; each with its value."""
+    # A full stop may end an assignment's value, but no candidate has one.
+    base = [
+        (kind, *m.span(), m[VALUE[kind]].rstrip("."))
+        for kind, pattern in PATTERNS.items() for m in pattern.finditer(text) if LEAST[kind](m)
+    ]
     base.sort(key=lambda span: span[1])
-    more = [(*m.span(), m[0]) for m in CANDIDATE.finditer(text) if _looks_random(m[0])]
-    return base, [c for c in more if not any(s < c[1] and c[0] < e for _, s, e in base)]
+    more = [("owned", *m.span(), m[0]) for m in CANDIDATE.finditer(text) if _looks_random(m[0])]
+    return base, [c for c in more if not any(s < c[2] and c[1] < e for _, s, e, _ in base)]
 
 
 def _scan(column: pa.Array) -> pa.Array:
     found = [spans_in(text or "") for text in column.to_pylist()]
-    as_rows = lambda names, rows: [dict(zip(names, row)) for row in rows]
+    span = lambda x: dict(zip(("kind", "start", "end"), x))
+    value = lambda x: span(x) | {"secret": hashlib.sha256(x[3].encode()).digest()}
     return pa.StructArray.from_arrays(
         [
-            pa.array([as_rows(("kind", "start", "end"), x) for x, _ in found], pa.list_(_SPAN)),
-            pa.array([as_rows(("start", "end", "value"), x) for _, x in found], pa.list_(_CANDIDATE)),
+            pa.array([list(map(span, base)) for base, _ in found], pa.list_(_SPAN)),
+            pa.array([list(map(value, base + more)) for base, more in found], pa.list_(_VALUE)),
         ],
-        names=["base", "candidates"],
+        names=["base", "values"],
     )
 
 
 def find_secrets(documents: DataFrame, repository: str = "source", owner: str = "source") -> DataFrame:
     """Per document: ``base`` spans and ``spans``, which has the accepted candidates (kind ``owned``) too.
 
+    ``copied`` has the base spans and candidates whose value so many owners have that it is an example.
     ``key`` is a hash of the document's id and text.  Positions count code points.  A null
     text has no spans; a missing repository or owner counts as one of its own.
     """
@@ -87,25 +100,32 @@ def find_secrets(documents: DataFrame, repository: str = "source", owner: str =
     stored = fresh_run_root(documents.sparkSession, "secret-scan")
     scanned.select(F.monotonically_increasing_id().alias("row"), "*", "found.*").drop("found").write.parquet(stored)
     scanned = documents.sparkSession.read.parquet(stored)
-    candidates = scanned.select("row", "repository", "owner", F.explode("candidates").alias("c")).select(
-        "row", "repository", "owner", "c.*", F.sha2("c.value", 256).alias("secret")
+    values = scanned.select("row", "repository", "owner", F.explode("values").alias("v")).select(
+        "row", "repository", "owner", "v.*"
     )
     # One row for each secret, repository and owner, before the few remaining ones are counted.
-    owned = (
-        candidates.groupBy("secret", "repository", "owner").agg(F.lit(1).alias("seen"))
+    counted = (
+        values.groupBy("secret", "repository", "owner").agg(F.lit(1).alias("seen"))
         .groupBy("secret")
         .agg(F.countDistinct("repository").alias("repositories"), F.countDistinct("owner").alias("owners"))
-        .filter(F.col("owners") <= MOST_OWNERS)
     )
-    added = (
-        candidates.join(owned, "secret")
+    is_copied = F.col("owners") > MOST_OWNERS
+    span = F.struct("kind", "start", "end")
+    judged = (
+        values.join(counted, "secret")
+        .filter(is_copied | (F.col("kind") == "owned"))
         .groupBy("row")
-        .agg(F.collect_list(F.struct(F.lit("owned").alias("kind"), "start", "end")).alias("added"))
+        .agg(F.collect_list(F.when(~is_copied, span)).alias("added"), F.collect_list(F.when(is_copied, span)).alias("copied"))
     )
     by_place = lambda a, b: F.when(a["start"] < b["start"], -1).when(a["start"] > b["start"], 1).otherwise(0)
     everything = F.array_sort(F.concat("base", F.col("added")), by_place)
-    return scanned.join(added, "row", "left").select(
-        "key", "doc_id", "base", F.when(F.col("added").isNull(), F.col("base")).otherwise(everything).alias("spans")
+    # Sorted by all fields, as rows arrive in any order.
+    copied = F.array_sort("copied", lambda a, b: F.when(a["start"] != b["start"], a["start"] - b["start"]).when(
+        a["kind"] < b["kind"], -1).when(a["kind"] > b["kind"], 1).otherwise(0))
+    return scanned.join(judged, "row", "left").select(
+        "key", "doc_id", "base",
+        F.when(F.size("added") > 0, everything).otherwise(F.col("base")).alias("spans"),
+        F.coalesce(copied, F.array().cast("array<struct<kind:string,start:int,end:int>>")).alias("copied"),
     )
 
 
@@ -135,7 +155,7 @@ def redact_secrets(documents: DataFrame, repository: str = "source", owner: str
 
 
 def secret_report(documents: DataFrame) -> DataFrame:
-    """Per document: how many base spans of each kind, a digest of them, and all spans."""
+    """Per document: how many base spans of each kind, a digest of them, all spans, and those of copied examples."""
     listed = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
     count = lambda kind: F.size(F.filter("base", lambda s: s["kind"] == kind)).cast("long")
     return find_secrets(documents).select(
@@ -143,6 +163,7 @@ def secret_report(documents: DataFrame) -> DataFrame:
         *[count(kind).alias(f"n_{kind}") for kind in PATTERNS],
         F.sha2(listed(F.col("base")), 256).alias("base_sha256"),
         listed(F.col("spans")).alias("spans"),
+        listed(F.col("copied")).alias("copied_spans"),
     )
 
 
