@@ -19,9 +19,10 @@ from contrail.llm.text_arrays import text_function
 WIDTH = 6  # bytes under a filter; even, as bytes are looked up in pairs
 FILTERS = 16
 BLOCK = 256  # a chunk is two neighbouring blocks
-#: The network learns from so many labelled documents of each class, and from so many bytes of each.
+#: The network learns from so many labelled documents of each class.
 SAMPLE_DOCUMENTS = 1000
-SAMPLE_CHARACTERS = 8192
+#: Bytes of text worked on at a time while learning, unless a single text is longer.
+LEARN_BYTES = 1 << 18
 STEPS = 400
 THRESHOLD = 0.3
 
@@ -60,13 +61,14 @@ class ByteNetwork:
         self.bias = np.zeros(1, np.float32)
 
     def _gradients(self, texts: list[bytes], labels: np.ndarray, weights: np.ndarray) -> list[np.ndarray]:
+        """The sum over some texts of the loss's gradients, each times its text's weight."""
         blocks, first = _blocks(texts)
         answers = sum(self.filters[k][blocks[:, k : k + BLOCK]] for k in range(WIDTH))
         where = answers.argmax(axis=1)
         peaks = np.tanh(np.take_along_axis(answers, where[:, None], 1)[:, 0] / 4)
         chunks, inner, features = _pool(peaks, first)
         score = 1 / (1 + np.exp(-(features @ self.output + self.bias)))
-        error = ((score - labels) * weights / weights.sum()).astype(np.float32)
+        error = ((score - labels) * weights).astype(np.float32)
         # Back from each text's features to its chunks, blocks and filter positions.
         row = np.repeat(np.arange(len(texts)), np.diff(first))
         mean, most, least = (error[:, None] * self.output).reshape(len(texts), 3, FILTERS).transpose(1, 0, 2)
@@ -95,7 +97,10 @@ class ByteNetwork:
             order = random.permutation(len(texts))
             for k in range(0, len(texts), batch):
                 chosen = order[k : k + batch]
-                gradients = self._gradients([texts[i] for i in chosen], labels[chosen], weights[chosen])
+                part = np.cumsum([len(texts[i]) for i in chosen]) // LEARN_BYTES
+                share = weights / weights[chosen].sum()
+                parts = [chosen[part == p] for p in np.unique(part)]
+                gradients = [sum(g) for g in zip(*(self._gradients([texts[i] for i in c], labels[c], share[c]) for c in parts))]
                 step += 1
                 for p, g, m, s in zip(parameters, gradients, means, squares):
                     m += 0.1 * (g - m)
@@ -138,7 +143,7 @@ class ByteScorer:
 
 
 def learn_quality(documents: DataFrame, labels: DataFrame) -> ByteNetwork:
-    """Learn ``quality`` (1 is good) from a bounded sample of labelled documents.
+    """Learn ``quality`` (1 is good) from the whole texts of a bounded number of labelled documents.
 
     At most ``SAMPLE_DOCUMENTS`` labels of each class are used, weighted by their class's share.
     They are chosen before any text is read, so texts are scanned once and never shuffled.
@@ -150,7 +155,7 @@ def learn_quality(documents: DataFrame, labels: DataFrame) -> ByteNetwork:
     by_chance = [F.xxhash64("doc_id"), F.col("doc_id")]
     bad, good = (labels.filter(F.col("quality") == q).orderBy(*by_chance).limit(SAMPLE_DOCUMENTS) for q in (0, 1))
     rows = (
-        documents.select("doc_id", F.substring("text", 1, SAMPLE_CHARACTERS).alias("text"))
+        documents.select("doc_id", "text")
         .filter("text is not null")
         .join(F.broadcast(bad.union(good)), "doc_id")
         .groupBy("doc_id", "quality")
