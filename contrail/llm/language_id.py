@@ -19,9 +19,8 @@ from pyspark.sql import functions as F
 from contrail.llm.text_arrays import mix, text_function
 
 DIMENSIONS = 512
-#: Documents sampled for each language, and how much of their text is learned from.
+#: Documents sampled for each language.
 SAMPLE_DOCUMENTS = 300
-SAMPLE_CHARACTERS = 20_000
 UNKNOWN = "und"
 _BLOCK = 8 << 20
 
@@ -74,9 +73,9 @@ def _unit(rows: np.ndarray) -> np.ndarray:
 class LanguageProfiles:
     """One profile for each language, and the comparison of texts with all of them."""
 
-    def __init__(self, texts: list[str], languages: list[str]):
+    def __init__(self, rows: np.ndarray, languages: list[str]):
+        """``rows`` has the profiles of sample documents, and ``languages`` the language of each."""
         self.languages = sorted(set(languages))
-        rows, _ = profiles(texts)
         owner = np.array([self.languages.index(x) for x in languages], np.int64)
         # Each document weighs the same, however long it is.
         sums = [_unit(rows[owner == i]).sum(axis=0) for i in range(len(self.languages))]
@@ -96,10 +95,16 @@ class LanguageProfiles:
         )
 
 
+def _profile_lists(column: pa.Array) -> pa.Array:
+    rows, _ = profiles(column.to_pylist())
+    return pa.ListArray.from_arrays(pa.array(np.arange(len(rows) + 1, dtype=np.int32) * DIMENSIONS), pa.array(rows.ravel()))
+
+
 def learn_languages(labelled: DataFrame) -> LanguageProfiles:
     """Learn from a bounded sample: ``SAMPLE_DOCUMENTS`` documents of each language on average, fewer if there are fewer.
 
-    Rows without text or language are not used; of repeated ids one text is.  The sample depends only on the rows.
+    Whole texts are learned from; tasks turn them into profiles, which have a fixed size.  Rows without
+    text or language are not used; of repeated ids one text is.  The sample depends only on the rows.
     """
     labelled = labelled.select("doc_id", "text", "lang").filter("text is not null and lang is not null")
     sizes = labelled.groupBy("lang").count().withColumnRenamed("lang", "_lang")
@@ -107,11 +112,13 @@ def learn_languages(labelled: DataFrame) -> LanguageProfiles:
         labelled.join(F.broadcast(sizes) if sizes.count() < 10_000 else sizes, F.col("lang") == F.col("_lang"))
         .filter(F.pmod(F.xxhash64("doc_id"), F.col("count")) < SAMPLE_DOCUMENTS)
         .groupBy("lang", "doc_id")
-        .agg(F.min(F.substring("text", 1, SAMPLE_CHARACTERS)).alias("text"))
-        .collect()
+        .agg(F.min("text").alias("text"))
+        .select("lang", "doc_id", text_function(_profile_lists, "array<float>")(F.col("text")).alias("profile"))
+        .orderBy("lang", "doc_id")
+        .toArrow()
     )
-    chosen.sort(key=lambda r: (r["lang"], r["text"]))
-    return LanguageProfiles([r["text"] for r in chosen], [r["lang"] for r in chosen])
+    rows = chosen["profile"].combine_chunks().flatten().to_numpy(zero_copy_only=False)
+    return LanguageProfiles(rows.reshape(-1, DIMENSIONS), chosen["lang"].to_pylist())
 
 
 def predict_languages(documents: DataFrame, held_out: int = 2, folds: int = 4) -> DataFrame:
