@@ -45,8 +45,8 @@ def blank_out_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Where each piece of each document lies in which training sequence."""
-    return pack_documents(docs, read_tokenizer(TOKENIZER))
+    """The token ids of each piece of each document, and where it lies in which training sequence."""
+    return pack_documents(docs, read_tokenizer(TOKENIZER), keep_ids=True)
 
 
 STAGES = [

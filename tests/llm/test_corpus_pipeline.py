@@ -11,5 +11,6 @@ def test_stages(spark, sf0001):
         assert after.columns == documents.columns
         assert 0 < after.count() <= kept.count()
         kept = after
-    packed = corpus_pipeline.pack(spark, kept, sf0001)
+    packed = corpus_pipeline.pack(spark, kept, sf0001).cache()
     assert packed.select("doc_id").distinct().count() == kept.count()
+    assert packed.filter("ids is null or size(ids) != length").count() == 0
