@@ -23,7 +23,7 @@ import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from contrail.llm.text_arrays import text_function
+from contrail.llm.text_arrays import slices
 from contrail.llm.token_units import read_tokenizer
 
 RANKS = "byte_bpe_50k.tiktoken"
@@ -159,33 +159,27 @@ def coder(ranks: str) -> BytePairCoder:
     return BytePairCoder(ranks)
 
 
-def packed_ids(ranks: str) -> Callable[[Column], Column]:
-    """A column function from texts to their packed token ids; a null text counts as empty and has none.
+def coded(ranks: str) -> Callable[[Column], Column]:
+    """A column function from texts to their packed token ``ids`` and the bytes ``decoded`` from these.
 
-    Strings that look like special tokens are ordinary text.
-    """
-    return text_function(
-        lambda column: pa.array([coder(ranks).encode(text or "") for text in column.to_pylist()], pa.binary()), "binary"
-    )
-
-
-def decoded(ranks: str) -> Callable[[Column], Column]:
-    """A column function from packed token ids to the bytes they stand for; null stays null.
-
-    The bytes are not always whole characters, as a token may end inside one.
+    A null text counts as empty and has no ids.  Strings that look like special tokens are ordinary text.
+    Results go back to Spark a few megabytes at a time.
     """
 
-    def decode(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    def both_ways(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        known = coder(ranks)
         for column in columns:
-            yield pa.array([None if ids is None else coder(ranks).decode(ids) for ids in column.to_pylist()], pa.binary())
+            for part in slices(column):
+                ids = [known.encode(text.as_py() or "") for text in part]
+                back = [known.decode(packed) for packed in ids]
+                yield pa.StructArray.from_arrays([pa.array(ids, pa.binary()), pa.array(back, pa.binary())], ["ids", "decoded"])
 
-    return F.arrow_udf(decode, "binary").asNondeterministic()
+    return F.arrow_udf(both_ways, "ids binary, decoded binary").asNondeterministic()
 
 
 def encode_documents(documents: DataFrame, ranks: str) -> DataFrame:
     """Per document: its packed ``ids`` and the bytes ``decoded`` from them, which equal the text's UTF-8."""
-    encoded = documents.select("doc_id", packed_ids(ranks)(F.col("text")).alias("ids"))
-    return encoded.withColumn("decoded", decoded(ranks)(F.col("ids")))
+    return documents.select("doc_id", coded(ranks)(F.col("text")).alias("coded")).select("doc_id", "coded.*")
 
 
 def run_encoding_digests(spark: SparkSession, folder: str) -> DataFrame:
