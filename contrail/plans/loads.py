@@ -14,7 +14,8 @@ same deliveries changes nothing.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import uuid
+from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -57,37 +58,37 @@ def _unapplied(landing: DataFrame, store: TableStore, log: str) -> DataFrame:
     return landing.join(done, _delivery_cond(landing, done, "l_"), "left_anti")
 
 
-def _sets_to_apply(store: TableStore, landing: DataFrame, log: str, job: str) -> Iterator[tuple[DataFrame, str]]:
-    """Lines of deliveries not yet in ``log``, one set at a time, each with the name for its writes.
-
-    A set is recorded before anything is written.  After a stop the recorded set comes first and
-    alone, under the same name, so writes that were committed are skipped even if more deliveries
-    have arrived since.  The caller adds each set to the log before it takes the next one.
-    """
-    plan = f"deliveries.chosen_{job}"
-    while True:
-        pending = _unapplied(landing, store, log)
-        chosen = _unapplied(store.read(plan), store, log) if store.exists(plan) else None
-        if chosen is None or chosen.isEmpty():
-            if pending.isEmpty():
-                return
-            chosen = store.replace(plan, pending.select(*DELIVERY).distinct())
-        names = broadcast_if_small(chosen.select(*[F.col(c).alias(f"c_{c}") for c in DELIVERY]))
-        yield pending.join(names, _delivery_cond(pending, names, "c_"), "left_semi"), _fingerprint(chosen)
-
-
-def _checked_once(store: TableStore, landing: DataFrame, tag: str) -> tuple[DataFrame, DataFrame]:
-    """Check the lines once and store them, cutting lineage for the several loads that reuse them."""
-    checked = store.replace("deliveries.checked_lines", checked_lines(landing), tag=f"check-{tag}")
-    status = store.replace("deliveries.status", delivery_status(landing, checked), tag=f"status-{tag}")
-    return checked, status
-
-
-def _record(store: TableStore, log: str, applied: DataFrame, tag: str) -> None:
+def _record(store: TableStore, log: str, applied: DataFrame, tag: str) -> DataFrame:
     if store.exists(log):
         store.append(log, applied, tag=tag)
     else:
         store.replace(log, applied, tag=tag)
+    return applied
+
+
+def _apply_new(store: TableStore, landing: DataFrame, log: str, job: str,
+               write: Callable[[DataFrame, DataFrame, str], None],
+               is_written: Callable[[str], Column]) -> list[DataFrame]:
+    """Apply every delivery that ``log`` lacks, once, also after a stop at any point; returns what was logged.
+
+    An attempt stores its deliveries under a new name before ``write`` adds any data.  Each write is
+    atomic and carries that name, so after a stop ``is_written`` tells which of those deliveries are
+    already in their tables.  They are logged first.  The others changed nothing, so they count as new,
+    whichever of them the next run is given.
+    """
+    attempt, logged = f"deliveries.attempt_{job}", []
+    last = store.read(attempt) if store.exists(attempt) else None
+    name = last.first()["attempt"] if last is not None else None
+    if name and not (store.exists(log) and store.has_tag(log, name)):
+        logged.append(_record(store, log, last.where(is_written(name)).drop("attempt"), name))
+    new = _unapplied(landing, store, log)
+    if new.isEmpty():
+        return logged
+    name = f"{job}-{uuid.uuid4().hex[:12]}"
+    checked = store.replace(f"deliveries.checked_{job}", checked_lines(new))
+    status = store.replace(attempt, delivery_status(new, checked).withColumn("attempt", F.lit(name))).drop("attempt")
+    write(checked, status, name)
+    return [*logged, _record(store, log, status, name)]
 
 
 # ---------------------------------------------------------------- append loads
@@ -98,18 +99,17 @@ def load_deliveries(store: TableStore, landing: DataFrame,
 
     Deliveries already in the load log are skipped, so each delivery affects the
     tables once.  A rejected delivery adds nothing.  Each table receives one
-    append holding the accepted rows of all pending deliveries; an append-only
-    multiset does not depend on the order inside one load.
+    append with the accepted rows of all new deliveries, in the order in which they arrived.
     """
-    landing = landing.where(F.col("table_name").isin(*tables))
-    loaded = []
-    for lines, tag in _sets_to_apply(store, landing, LOAD_LOG, "load"):
-        checked, status = _checked_once(store, lines, tag)
+    def write(checked: DataFrame, status: DataFrame, name: str) -> None:
         for table in tables:
-            rows = accepted_rows(checked, status, table).drop(*DELIVERY, "line_no")
-            store.append(table, rows, tag=f"load-{tag}")
-        _record(store, LOAD_LOG, status, f"load-{tag}")
-        loaded.append(status)
+            rows = accepted_rows(checked, status, table).orderBy("arrived_at", "file_name", "line_no")
+            store.append(table, rows.drop(*DELIVERY, "line_no"), tag=name)
+
+    def is_written(name: str) -> Column:
+        return F.col("table_name").isin([t for t in DELIVERED_TABLES if store.has_tag(t, name)])
+
+    loaded = _apply_new(store, landing.where(F.col("table_name").isin(*tables)), LOAD_LOG, "load", write, is_written)
     if loaded:
         return reduce(DataFrame.unionByName, loaded)
     nothing = delivery_status(landing.limit(0))
@@ -156,27 +156,21 @@ def upsert_deliveries(store: TableStore, landing: DataFrame, table: str, key: st
     Candidates with a NULL key are appended; other stored rows stay as they are.
     Deliveries already merged (recorded in the table's merge log) are skipped.
     """
-    log = f"deliveries.merged_{table}"
-    for lines, tag in _sets_to_apply(store, landing.where(F.col("table_name") == table), log, table):
-        _upsert_set(store, lines, tag, table, key)
-        _record(store, log, lines.select(*DELIVERY).distinct(), f"merge-{tag}")
+    def write(checked: DataFrame, status: DataFrame, name: str) -> None:
+        candidates = store.replace(f"deliveries.candidates_{table}", accepted_rows(checked, status, table))
+        columns = STAR_SCHEMA[table].fieldNames()
+        winners = _latest_per_key(candidates, key, columns)
+        keys = broadcast_if_small(winners.select(F.col(key).alias("w_key")))
+        existing = store.read(table)
+        kept = existing.join(keys, existing[key] == keys["w_key"], "left_anti")
+        merged = kept.unionByName(winners).unionByName(candidates.where(F.col(key).isNull()).select(*columns))
+        store.replace(table, merged, tag=name)
+
+    _apply_new(store, landing.where(F.col("table_name") == table), f"deliveries.merged_{table}", f"merge_{table}",
+               write, lambda name: F.lit(store.has_tag(table, name)))
     return store.read(table)
 
 
-def _upsert_set(store: TableStore, lines: DataFrame, tag: str, table: str, key: str) -> None:
-    checked = checked_lines(lines)
-    candidates = accepted_rows(checked, delivery_status(lines, checked), table)
-    store.replace(f"deliveries.candidates_{table}", candidates, tag=f"merge-{tag}")
-    candidates = store.read(f"deliveries.candidates_{table}")
-    columns = STAR_SCHEMA[table].fieldNames()
-    winners = _latest_per_key(candidates, key, columns)
-    keys = broadcast_if_small(winners.select(F.col(key).alias("w_key")))
-    existing = store.read(table)
-    kept = existing.join(keys, existing[key] == keys["w_key"], "left_anti")
-    merged = kept.unionByName(winners).unionByName(candidates.where(F.col(key).isNull()).select(*columns))
-    store.replace(table, merged, tag=f"merge-{tag}")
-
-
 # ---------------------------------------------------------------- customer history (type 2)
 
 HISTORY_COLUMNS = STAR_SCHEMA["dim_customer"].fieldNames()
@@ -211,19 +205,17 @@ def merge_customer_history(store: TableStore, landing: DataFrame, history: str =
     their ``valid_from``) and the new rows are ordered again, which closes the
     previous current version when a change arrives.
     """
-    log = "deliveries.merged_dim_customer_history"
     landing = landing.where(F.col("table_name") == "dim_customer")
-    for lines, tag in _sets_to_apply(store, landing, log, "dim_customer_history"):
-        _merge_history_set(store, lines, tag, history)
-        _record(store, log, lines.select(*DELIVERY).distinct(), f"history-{tag}")
+    _apply_new(store, landing, "deliveries.merged_dim_customer_history", "merge_history",
+               lambda checked, status, name: _merge_history(store, checked, status, name, history),
+               lambda name: F.lit(store.has_tag(history, name)))
     if not store.exists(history):
-        _merge_history_set(store, landing.limit(0), "empty", history)
+        nothing = landing.limit(0)
+        _merge_history(store, checked_lines(nothing), delivery_status(nothing), "empty", history)
     return store.read(history)
 
 
-def _merge_history_set(store: TableStore, lines: DataFrame, tag: str, history: str) -> None:
-    checked = checked_lines(lines)
-    status = delivery_status(lines, checked)
+def _merge_history(store: TableStore, checked: DataFrame, status: DataFrame, name: str, history: str) -> None:
     new_rows = accepted_rows(checked, status, "dim_customer").where(F.col("customer_key").isNotNull()).select(
         *HISTORY_COLUMNS, "arrived_at", "line_no", "file_name")
     if store.exists(history):
@@ -236,7 +228,7 @@ def _merge_history_set(store: TableStore, lines: DataFrame, tag: str, history: s
         merged = untouched.unionByName(customer_versions(replay.unionByName(new_rows)))
     else:
         merged = customer_versions(new_rows)
-    store.replace(history, merged, tag=f"history-{tag}")
+    store.replace(history, merged, tag=name)
 
 
 # ---------------------------------------------------------------- running totals

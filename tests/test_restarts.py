@@ -49,6 +49,49 @@ def test_a_stop_before_the_log_changes_nothing(spark, data_root, scratch_dir, jo
     assert a.exceptAll(b).isEmpty() and b.exceptAll(a).isEmpty()
 
 
+def same_rows(a, b) -> bool:
+    return a.exceptAll(b).isEmpty() and b.exceptAll(a).isEmpty()
+
+
+@pytest.mark.parametrize("stop", ["deliveries.attempt_load", "fact_flight", "fact_booking", "dim_flight", loads.LOAD_LOG])
+def test_a_stopped_load_goes_on_with_other_tables_and_lines(spark, odd, scratch_dir, stop):
+    """Whatever was written stays written once, and whatever was not is loaded when its lines come again."""
+    landing = read_landing(spark, odd)
+    first = landing.where(F.col("table_name") == "fact_flight").agg(F.min("arrived_at")).first()[0]
+    some = landing.where(F.col("arrived_at") > F.lit(first))
+    stores = [StoppingStore(spark, f"{scratch_dir}/{name}") for name in ("stopped", "undisturbed")]
+    for store in stores:
+        loads.link_tables(store, odd, DELIVERED_TABLES)
+    stores[0].stop = stop
+    with pytest.raises(InterruptedError):
+        loads.load_deliveries(stores[0], landing)
+    loads.load_deliveries(stores[0], some, ("fact_flight",))
+    loads.load_deliveries(stores[0], some.where("table_name <> 'dim_flight'"))
+    loads.load_deliveries(stores[0], landing)
+    loads.load_deliveries(stores[1], landing)
+    for table in (*DELIVERED_TABLES, loads.LOAD_LOG):
+        assert same_rows(*(store.read(table) for store in stores)), table
+
+
+@pytest.mark.parametrize("job", ["upsert", "history"])
+def test_a_stopped_merge_goes_on_without_some_lines(spark, data_root, scratch_dir, job):
+    folder = f"{data_root}/sf0.1"
+    table, run, _ = JOBS[job]
+    landing = read_landing(spark, folder)
+    last = landing.where(F.col("table_name") == "dim_customer").agg(F.max("arrived_at")).first()[0]
+    stores = [StoppingStore(spark, f"{scratch_dir}/{name}") for name in ("stopped", "undisturbed")]
+    for store in stores:
+        loads.link_tables(store, folder, DELIVERED_TABLES)
+    stores[0].stop = table
+    with pytest.raises(InterruptedError):
+        run(stores[0], landing)
+    run(stores[0], landing.where(F.col("arrived_at") < F.lit(last)))
+    run(stores[0], landing)
+    run(stores[1], landing.where(F.col("arrived_at") < F.lit(last)))
+    run(stores[1], landing)
+    assert same_rows(*(store.read(table) for store in stores))
+
+
 def test_long_quoted_fields_split_in_linear_time(spark):
     # A made-up line: one field of 20,000 characters full of commas and doubled quotes.
     field = 'a,""' * 5000
