@@ -61,8 +61,11 @@ def value_positions(dist: DataFrame, group_cols: list[str], value_col: str, weig
 
 
 def group_medians(dist: DataFrame, group_cols: list[str], value_col: str, weight_col: str,
-                  out: str = "median") -> DataFrame:
-    """Exact median per group (mean of the two middle values for an even count)."""
+                  out: str = "median", also: tuple[Column, ...] = ()) -> DataFrame:
+    """Exact median per group (mean of the two middle values for an even count).
+
+    ``also`` are further aggregates over the rows of ``dist`` and the group's total weight ``n``.
+    """
     pos = value_positions(dist, group_cols, value_col, weight_col)
     lower = F.floor((F.col("n") + 1) / 2)
     upper = F.floor(F.col("n") / 2) + 1
@@ -70,4 +73,4 @@ def group_medians(dist: DataFrame, group_cols: list[str], value_col: str, weight
     def at(p: Column) -> Column:
         return F.max(F.when((F.col("first_pos") <= p) & (F.col("last_pos") >= p), F.col(value_col)))
 
-    return pos.groupBy(*group_cols).agg(((at(lower) + at(upper)) / 2).cast("double").alias(out))
+    return pos.groupBy(*group_cols).agg(((at(lower) + at(upper)) / 2).cast("double").alias(out), *also)

@@ -1,12 +1,13 @@
-"""The delay refresh: steps 1 to 3 stored as tables, in four interchangeable forms.
+"""The delay refresh: steps 1 to 3 stored as tables, in interchangeable forms.
 
 - ``sql_refresh``: each step is SQL text with table names bound as parameters;
 - ``staged_refresh``: DataFrame steps, each stored and read back by the next;
 - ``run_step`` / ``main``: one step per invocation, for restarts from any step;
 - ``chained_refresh``: one lazy chain of the three steps, optionally stored;
-- ``frame_refresh``: the wide step 1 (all fact columns) and the named-only step 3.
+- ``frame_refresh``: the wide step 1 (all fact columns) and the named-only step 3;
+- ``named_refresh``: inputs and steps as catalog tables with qualified names.
 
-Stored tables are ``etl_step_1_delays<suffix>``,
+Step tables are ``etl_step_1_delays<suffix>``,
 ``etl_step_2_flight_delays_with_airports<suffix>`` and
 ``etl_step_3_airport_performance<suffix>`` in a ``TableStore``; every replace is
 atomic, so a failed step leaves the previous contents readable and a rerun
@@ -30,7 +31,7 @@ from contrail.plans.delays import (
 from contrail.sources.catalog import register_folder, register_stored
 from contrail.sources.table_store import TableStore, fresh_run_root
 from contrail.session import build_session
-from contrail.sources.tables import StarTables
+from contrail.sources.tables import NamedTables, StarTables
 
 
 def step_tables(suffix: str) -> tuple[str, str, str]:
@@ -179,6 +180,29 @@ def frame_refresh(spark: SparkSession, tables: StarTables, store: TableStore, su
     return staged_refresh(spark, tables, store, suffix, wide=True, drop_null_name=True)
 
 
+def named_refresh(spark: SparkSession, namespace: str = "airline", suffix: str = "_spark",
+                  read_options: dict[str, str] | None = None, write_options: dict[str, str] | None = None,
+                  table_format: str | None = None) -> DataFrame:
+    """Steps 1 to 3 on tables of a catalog namespace, each step a named table there; returns step 3's.
+
+    Inputs may have any format that the session can read by name.  ``table_format`` is that of the
+    step tables, by default the session's.  Spark's own table replacement is used, which is atomic
+    where the format's catalog makes it so.
+    """
+    spark.sql("CREATE NAMESPACE IF NOT EXISTS IDENTIFIER(:name)", args={"name": namespace})
+    tables = NamedTables(spark, namespace, read_options)
+
+    def stored(name: str, frame: DataFrame) -> DataFrame:
+        writer = frame.write.mode("overwrite").options(**(write_options or {}))
+        (writer.format(table_format) if table_format else writer).saveAsTable(f"{namespace}.{name}")
+        return tables.table(name)
+
+    t1, t2, t3 = step_tables(suffix)
+    step1 = stored(t1, flight_delays(tables.fact_flight))
+    step2 = stored(t2, delays_with_airports(step1, tables.dim_flight, tables.dim_airport))
+    return stored(t3, airport_metrics(step2))
+
+
 def store_query_result(store: TableStore, destination: str, result: DataFrame) -> DataFrame:
     """Replace ``destination`` with a query's result and return it read back.
 
@@ -217,6 +241,14 @@ def run_single_step_delay_refresh(spark: SparkSession, folder: str) -> DataFrame
     return result
 
 
+def run_named_table_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    """Make a folder's tables known in a namespace of this run's own, then refresh there."""
+    namespace = f"airline_{uuid.uuid4().hex[:8]}"
+    spark.sql(f"CREATE NAMESPACE {namespace} LOCATION '{fresh_run_root(spark, 'named_table_refresh')}'")
+    register_folder(spark, folder, ["fact_flight", "dim_flight", "dim_airport"], database=namespace)
+    return named_refresh(spark, namespace)
+
+
 def run_chained_delay_refresh(spark: SparkSession, folder: str) -> DataFrame:
     return chained_refresh(StarTables(spark, folder))
 

@@ -79,3 +79,18 @@ class StarTables:
     @cached_property
     def landing_csv(self) -> DataFrame:
         return read_landing(self.spark, self.folder)
+
+
+class NamedTables(StarTables):
+    """The same accessors over catalog tables, read by qualified name in whatever format they have.
+
+    Every report that takes the tables of a ``StarTables`` also works on these.  ``options`` go
+    to the reader of each table.
+    """
+
+    def __init__(self, spark: SparkSession, namespace: str, options: dict[str, str] | None = None):
+        super().__init__(spark, namespace)
+        self.options = options or {}
+
+    def table(self, name: str) -> DataFrame:
+        return self.spark.read.options(**self.options).table(f"{self.folder}.{name}")
