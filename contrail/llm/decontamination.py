@@ -74,13 +74,10 @@ class BenchmarkIndex:
                 found[row] |= self.items[depth, state]
         covered = np.cumsum(change[:-1]) > 0
         hits = np.diff(np.concatenate(([0], np.cumsum(covered)))[words.rows])
-        if keep_text:
-            texts = column.to_pylist()
-            for row in np.flatnonzero(hits).tolist():
-                texts[row] = _without(words, covered, row, texts[row].encode())
-            clean = pa.array(texts, pa.string())
-        else:
-            clean = pa.nulls(len(column), pa.string())
+        texts: list[str | None] = [None] * len(column)
+        for row in np.flatnonzero(hits).tolist() if keep_text else ():
+            texts[row] = _without(words, covered, row, column[row].as_py().encode())
+        clean = pa.array(texts, pa.string())
         items = pa.array([sorted(found[r]) if r in found else [] for r in range(len(column))], pa.list_(pa.string()))
         return pa.StructArray.from_arrays([pa.array(words.counts), pa.array(hits), items, clean], fields=list(_RESULT))
 
@@ -104,7 +101,7 @@ def contamination(benchmark: DataFrame, window: int = WINDOW, keep_text: bool =
 
     It returns a struct: ``n_words``, ``n_hit`` (words inside a benchmark passage),
     ``items`` (ids of the items found, as sorted strings) and ``clean_text`` (the text
-    without those words; null unless ``keep_text``).  A null text has no words.  Items
+    without those words; null where there are none, and unless ``keep_text``).  A null text has no words.  Items
     without words match nothing; repeated items count once; an item without an id marks
     words but is not listed.  A benchmark of over 64 MB raises an error.
     """

@@ -24,8 +24,11 @@ SAMPLE_DOCUMENTS = 300
 UNKNOWN = "und"
 _BLOCK = 8 << 20
 
-#: By code point: is it a letter?
-_LETTER = np.fromiter((unicodedata.category(chr(i))[0] in "LM" for i in range(sys.maxunicode + 1)), bool)
+_KIND = [unicodedata.category(chr(i))[0] for i in range(sys.maxunicode + 1)]
+#: By code point: is it a letter, and may it stand inside a word?  Accents and vowel signs may, but are no letters.
+_LETTER = np.array([kind == "L" for kind in _KIND])
+_IN_WORD = np.array([kind in "LM" for kind in _KIND])
+del _KIND
 
 
 def _letter_vectors(letters: np.ndarray) -> np.ndarray:
@@ -40,7 +43,7 @@ def profiles(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
     # Two blanks before each text keep its runs apart from the ones before.
     points = np.frombuffer("".join(f"  {t}" for t in texts).encode("utf-32-le", "surrogatepass"), np.uint32)
     row = np.repeat(np.arange(len(texts)), [len(t) + 2 for t in texts])
-    letter = _LETTER[points]
+    letter = _IN_WORD[points]
     letters, code = np.unique(np.where(letter, points, 32), return_inverse=True)
     size = len(letters)
     runs = (code[:-2] * size + code[1:-1]) * size + code[2:]
@@ -63,7 +66,7 @@ def profiles(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
         mine = slice(None) if len(part) == len(distinct) else (runs >= start) & (runs < start + columns)
         counts = np.bincount(row_of_run[mine] * len(part) + runs[mine] - start, minlength=len(texts) * len(part))
         out += counts.reshape(len(texts), len(part)).astype(np.float32) @ bound
-    return out, np.bincount(row[letter], minlength=len(texts)) > 0
+    return out, np.bincount(row[_LETTER[points]], minlength=len(texts)) > 0
 
 
 def _unit(rows: np.ndarray) -> np.ndarray:

@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 
 from contrail.llm.components import connected_components
 from contrail.llm.key_filter import KeyFilter
-from contrail.llm.stored import stored
+from contrail.llm.stored import stored, unused_name
 from contrail.llm.text_arrays import SLICE_BYTES, SPACED_LOWER, flat_text, mix, text_function, window_hashes, words_of
 
 SHINGLE = 4
@@ -297,17 +297,18 @@ def keep_one_of_each(documents: DataFrame) -> DataFrame:
     repeated = found.groupBy("doc_id", "set_id").count().filter("count > 1")
     # Only rows that may be concerned are joined; all others pass.
     concerned = KeyFilter(gone.select("doc_id").union(repeated.select("doc_id")).select(F.coalesce("doc_id", F.lit(0)).cast("long")))
-    marked = documents.withColumn("_concerned", concerned.column(F.col("doc_id").cast("long")))
+    concern, own, gone_id, gone_set = (unused_name(documents, name) for name in ("concerned", "own_set", "gone_id", "gone_set"))
+    marked = documents.withColumn(concern, concerned.column(F.col("doc_id").cast("long")))
     set_id = F.coalesce(text_function(set_ids, "long")(F.col("text")), F.monotonically_increasing_id())
     checked = (
-        marked.filter("_concerned")
-        .withColumn("_set", set_id)
-        .join(gone.select(F.col("doc_id").alias("_gone"), F.col("set_id").alias("_gone_set")),
-              F.col("doc_id").eqNullSafe(F.col("_gone")) & (F.col("_set") == F.col("_gone_set")), "left_anti")
-        .dropDuplicates(["doc_id", "_set"])
-        .drop("_set")
+        marked.filter(F.col(concern))
+        .withColumn(own, set_id)
+        .join(gone.select(F.col("doc_id").alias(gone_id), F.col("set_id").alias(gone_set)),
+              F.col("doc_id").eqNullSafe(F.col(gone_id)) & (F.col(own) == F.col(gone_set)), "left_anti")
+        .dropDuplicates(["doc_id", own])
+        .drop(own)
     )
-    return checked.union(marked.filter("not _concerned")).drop("_concerned")
+    return checked.union(marked.filter(~F.col(concern))).drop(concern)
 
 
 def _between_blocks(members: DataFrame, components: DataFrame, block_nodes: int) -> DataFrame:

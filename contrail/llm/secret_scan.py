@@ -13,14 +13,17 @@ from __future__ import annotations
 import hashlib
 import math
 import re
+from bisect import bisect_left
 from collections import Counter
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from contrail.llm.key_filter import KeyFilter
+from contrail.llm.stored import stored, unused_name
 from contrail.llm.text_arrays import text_function
-from contrail.sources.table_store import fresh_run_root
 
 #: In the order in which spans with one start are listed; the check says what a match must have.
 PATTERNS = {
@@ -66,7 +69,9 @@ def spans_in(text: str) -> tuple[list[tuple[str, int, int, str]], list[tuple[str
     ]
     base.sort(key=lambda span: span[1])
     more = [("owned", *m.span(), m[0]) for m in CANDIDATE.finditer(text) if _looks_random(m[0])]
-    return base, [c for c in more if not any(s < c[2] and c[1] < e for _, s, e, _ in base)]
+    # A candidate touches a base span if, of those that start before its end, the furthest reaches into it.
+    starts, furthest = [span[1] for span in base], [0, *accumulate((span[2] for span in base), max)]
+    return base, [c for c in more if furthest[bisect_left(starts, c[2])] <= c[1]]
 
 
 def _scan(column: pa.Array) -> pa.Array:
@@ -97,9 +102,7 @@ def find_secrets(documents: DataFrame, repository: str = "source", owner: str =
         text_function(_scan, _FOUND)(F.col("text")).alias("found"),
     )
     # Read twice below; the texts are scanned once, and each row keeps its number.
-    stored = fresh_run_root(documents.sparkSession, "secret-scan")
-    scanned.select(F.monotonically_increasing_id().alias("row"), "*", "found.*").drop("found").write.parquet(stored)
-    scanned = documents.sparkSession.read.parquet(stored)
+    scanned = stored(scanned.select(F.monotonically_increasing_id().alias("row"), "*", "found.*").drop("found"), "secret-scan")
     values = scanned.select("row", "repository", "owner", F.explode("values").alias("v")).select(
         "row", "repository", "owner", "v.*"
     )
@@ -130,12 +133,17 @@ def find_secrets(documents: DataFrame, repository: str = "source", owner: str =
 
 
 def redact_secrets(documents: DataFrame, repository: str = "source", owner: str = "source") -> DataFrame:
-    """The documents with every secret found replaced by ``<redacted>``; other texts stay as they are."""
+    """The documents with every secret found replaced by ``<redacted>``; other texts stay as they are.
+
+    Only rows that may hold a secret are joined with what was found; all others pass.
+    """
+    spans, key, same = (unused_name(documents, name) for name in ("spans", "key", "same_key"))
     found = find_secrets(documents, repository, owner).filter(F.size("spans") > 0)
-    found = found.groupBy("key").agg(F.any_value("spans").alias("_spans"))
+    found = stored(found.groupBy("key").agg(F.any_value("spans").alias("spans")), "secrets")
+    concerned = KeyFilter(found.select("key")).column(F.col(key))
     # Pieces between the spans; spans that overlap are one.
     cut = F.aggregate(
-        F.col("_spans"),
+        F.col(spans),
         F.struct(F.lit("").alias("done"), F.lit(0).alias("at")),
         lambda state, span: F.when(span["start"] < state["at"], F.struct(
             state["done"].alias("done"), F.greatest(state["at"], span["end"]).alias("at")
@@ -147,11 +155,11 @@ def redact_secrets(documents: DataFrame, repository: str = "source", owner: str
         )),
         lambda state: F.concat(state["done"], F.substring(F.col("text"), state["at"] + 1, F.length("text"))),
     )
-    text = F.when(F.col("_spans").isNull(), F.col("text")).otherwise(cut)
-    joined = documents.withColumn("_key", F.xxhash64("doc_id", "text")).join(
-        found.withColumnRenamed("key", "_key"), "_key", "left"
-    )
-    return joined.withColumn("text", text).select(*[F.col(f"`{name}`") for name in documents.columns])
+    text = F.when(F.col(spans).isNull(), F.col("text")).otherwise(cut)
+    columns = [F.col(f"`{name}`") for name in documents.columns]
+    marked = documents.withColumn(key, F.xxhash64("doc_id", "text")).withColumn(same, concerned)
+    joined = marked.filter(F.col(same)).join(found.select(F.col("key").alias(key), F.col("spans").alias(spans)), key, "left")
+    return joined.withColumn("text", text).select(*columns).union(marked.filter(~F.col(same)).select(*columns))
 
 
 def secret_report(documents: DataFrame) -> DataFrame:

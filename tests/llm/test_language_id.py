@@ -2,7 +2,7 @@
 
 import pyarrow as pa
 
-from contrail.llm.language_id import learn_languages
+from contrail.llm.language_id import learn_languages, profiles
 
 
 def test_letters_late_in_a_text_are_learned(spark):
@@ -12,3 +12,8 @@ def test_letters_late_in_a_text_are_learned(spark):
     model = learn_languages(spark.createDataFrame(rows, "doc_id long, text string, lang string"))
     guesses = model.predict(pa.array([english, german])).to_pylist()
     assert [g["lang"] for g in guesses] == ["en", "de"] and min(g["score"] for g in guesses) > 0.99
+
+
+def test_accents_alone_are_no_letters():
+    _, known = profiles(["́̈ ̀", "é", "123", None])
+    assert known.tolist() == [False, True, False, False]
