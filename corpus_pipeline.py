@@ -1,7 +1,7 @@
 """From raw documents to packed training sequences.
 
-Five stages: drop documents of low quality, keep one of each group of near-duplicates, drop
-documents that hold benchmark passages, blank out secrets, and pack what is left into sequences.
+Five stages: drop documents of low quality, keep one of each group of near-duplicates, take out
+benchmark passages, blank out secrets, and pack what is left into sequences.
 Each stage gets the table that the one before it has written.
 """
 
@@ -15,37 +15,59 @@ from contrail.llm.decontamination import contamination, is_contaminated
 from contrail.llm.near_duplicates import keep_one_of_each
 from contrail.llm.packing import TOKENIZER, pack_documents
 from contrail.llm.secret_scan import redact_secrets
-from contrail.llm.stored import stored
+from contrail.llm.stored import small_batches, stored, unused_name
 from contrail.llm.token_units import read_tokenizer
 
 
+def _with_length(docs: DataFrame) -> DataFrame:
+    """``n_chars``, if there is one, set to the length of the text as it is now."""
+    if "n_chars" not in docs.columns:
+        return docs
+    return docs.withColumn("n_chars", F.coalesce(F.length("text").cast(docs.schema["n_chars"].dataType), "n_chars"))
+
+
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that the classifier, learned from the folder's ``labels``, takes for good."""
+    """Documents that the classifier, learned from the folder's ``labels``, takes for good.
+
+    Null texts are judged like empty ones, and repeated rows alike.
+    """
+    small_batches(spark)
     network = learn_quality(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
-    scored = docs.withColumn("_score", quality_score(network)(F.col("text")))
-    return scored.filter(F.col("_score") >= THRESHOLD).drop("_score")
+    score = unused_name(docs, "score")
+    return docs.withColumn(score, quality_score(network)(F.col("text"))).filter(F.col(score) >= THRESHOLD).drop(score)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group of near-duplicates, the one with the smallest id."""
+    """One document of each group of near-duplicates, the one with the smallest id.
+
+    Texts without words, null ones too, repeat nothing and stay.
+    """
+    small_batches(spark)
     return keep_one_of_each(docs)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents of which less than one word in twenty lies in a passage of the folder's ``benchmark``."""
+    """Documents without the passages that they share with the folder's ``benchmark``.
+
+    Where one word in twenty or more lies in such passages, the whole document goes.
+    """
+    small_batches(spark)
+    found = unused_name(docs, "found")
     benchmark = spark.read.parquet(f"{sf_dir}/benchmark.parquet")
-    found = docs.withColumn("_found", contamination(benchmark)(F.col("text")))
-    return found.filter(~is_contaminated(F.col("_found"))).drop("_found")
+    marked = docs.withColumn(found, contamination(benchmark, keep_text=True)(F.col("text")))
+    kept = marked.filter(~is_contaminated(F.col(found)))
+    return _with_length(kept.withColumn("text", F.coalesce(F.col(found)["clean_text"], F.col("text"))).drop(found))
 
 
 def blank_out_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """All documents, with secrets replaced and ``n_chars`` as long as the new text."""
-    clean = redact_secrets(docs)
-    return clean.withColumn("n_chars", F.coalesce(F.length("text").cast("long"), "n_chars")) if "n_chars" in docs.columns else clean
+    """All documents, with secrets replaced; null texts stay null."""
+    small_batches(spark)
+    return _with_length(redact_secrets(docs))
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The token ids of each piece of each document, and where it lies in which training sequence."""
+    small_batches(spark)
     return pack_documents(docs, read_tokenizer(TOKENIZER), keep_ids=True)
 
 
