@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 
-from contrail.llm.text_arrays import slices
+from contrail.llm.text_arrays import give_back_memory, slices
 from contrail.llm.token_units import encoder, read_tokenizer
 
 TOKENIZER = "byte_bpe_50k.json"
@@ -146,6 +146,7 @@ def pack_documents(
                         yield from packed()
         if waiting:
             yield from packed()
+        give_back_memory()
 
     out = documents.selectExpr("cast(doc_id as long) doc_id", "text").mapInArrow(
         pack,

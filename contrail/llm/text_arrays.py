@@ -9,6 +9,7 @@ pairs are expected to share one.
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
@@ -19,7 +20,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 #: Bytes of text worked on at a time; arrays of 8 bytes per text byte follow from it.
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 1 << 20
 _BLOCK = 1 << 18
 _BASE = 0x9E3779B97F4A7C13
 _WORD_STEP = np.uint64(0xD6E8FEB86659FD93)
@@ -163,8 +164,16 @@ def window_hashes(words: np.ndarray, size: int) -> np.ndarray:
     return mix(out)
 
 
+def give_back_memory() -> None:
+    """Return freed memory to the system; Spark keeps idle Python workers, which would go on holding it."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
+    if trim:
+        trim(0)
+
+
 def text_function(scan: Callable[[pa.Array], pa.Array], result: str) -> Callable[[Column], Column]:
-    """A column function from ``scan``, which gets a few megabytes of texts at a time.
+    """A column function from ``scan``, which gets about a megabyte of texts at a time.
 
     It counts as non-deterministic so that Spark never runs it twice for one row.
     """
@@ -172,5 +181,6 @@ def text_function(scan: Callable[[pa.Array], pa.Array], result: str) -> Callable
     def scan_batches(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for column in columns:
             yield pa.concat_arrays([scan(part) for part in slices(column)] or [scan(column)])
+        give_back_memory()
 
     return F.arrow_udf(scan_batches, result).asNondeterministic()
