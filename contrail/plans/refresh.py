@@ -20,7 +20,9 @@ import argparse
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from contrail.operators.joins import hot_keys, skew_limits
 from contrail.plans.delays import (
     airport_metrics,
     airport_performance,
@@ -52,11 +54,22 @@ SELECT f.flight_key,
 FROM IDENTIFIER(:fact_flight) AS f
 """
 
+# Rows of busy flights are spread over several tasks, and only those flights are repeated for each of them.
 STEP_2_SQL = """
+WITH delays AS (
+    SELECT flight_key, total_delay, on_time_performance,
+           IF(array_contains(:busy_flights, flight_key), pmod(xxhash64(total_delay, on_time_performance), :tasks), 0) AS task
+    FROM IDENTIFIER(:step_1)
+),
+flights AS (
+    SELECT flight_key, departure_airport_key,
+           explode(IF(array_contains(:busy_flights, flight_key), sequence(0, :tasks - 1), array(0))) AS task
+    FROM IDENTIFIER(:dim_flight)
+)
 SELECT d.total_delay, d.on_time_performance, a.airport_name
-FROM IDENTIFIER(:step_1) AS d
-JOIN IDENTIFIER(:dim_flight) AS df ON d.flight_key = df.flight_key
-JOIN IDENTIFIER(:dim_airport) AS a ON df.departure_airport_key = a.airport_key
+FROM delays AS d
+JOIN flights AS f ON d.flight_key = f.flight_key AND d.task = f.task
+JOIN IDENTIFIER(:dim_airport) AS a ON f.departure_airport_key = a.airport_key
 """
 
 STEP_3_SQL = """
@@ -124,10 +137,13 @@ def sql_refresh(spark: SparkSession, store: TableStore, fact_flight: str, dim_fl
     """
     t1, t2, t3 = step_tables(suffix)
     token = uuid.uuid4().hex[:8]
-    store.replace(t1, spark.sql(STEP_1_SQL, args={"fact_flight": fact_flight}))
+    delays = store.replace(t1, spark.sql(STEP_1_SQL, args={"fact_flight": fact_flight}))
     v1 = register_stored(spark, store, t1, f"{t1}_{token}")
-    store.replace(t2, spark.sql(STEP_2_SQL, args={"step_1": v1, "dim_flight": dim_flight,
-                                                  "dim_airport": dim_airport}))
+    busy = hot_keys(delays, "flight_key") or [0]  # an array must have a type; spreading any flight is harmless
+    tasks = skew_limits(int(spark.conf.get("spark.sql.shuffle.partitions")))[1]
+    store.replace(t2, spark.sql(STEP_2_SQL, args={
+        "step_1": v1, "dim_flight": dim_flight, "dim_airport": dim_airport,
+        "busy_flights": F.array(*map(F.lit, busy)), "tasks": tasks}))
     v2 = register_stored(spark, store, t2, f"{t2}_{token}")
     return store.replace(t3, spark.sql(STEP_3_SQL, args={"step_2": v2}))
 

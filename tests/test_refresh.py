@@ -72,3 +72,15 @@ def test_ranking_sql_over_temp_views(spark, odd):
         register_frame(f"v_{name}", t.table(name))
     ranked = refresh.departure_delay_ranking_sql(spark, "v_fact_flight", "v_dim_flight", "v_dim_airport")
     assert_matches_sql(ranked, odd, delays.DEPARTURE_DELAY_RANKING_SQL, ordered=True)
+
+
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_sql_refresh_spreads_busy_flights(spark, request, which):
+    """The same table where nothing is broadcast, so that rows meet their flight in shuffles."""
+    folder = request.getfixturevalue(which)
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        assert_matches_sql(refresh.run_sql_delay_refresh(spark, folder), folder, delays.AIRPORT_PERFORMANCE_SQL)
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
