@@ -29,15 +29,17 @@ from pyspark.sql import DataFrame, SparkSession
 
 _SEGMENT = re.compile(r"^(\d{12})-(base|delta|link)-([A-Za-z0-9_.=-]+)$")
 WAREHOUSE_CONF = "contrail.warehouse.dir"
+LOCAL_CONF = "contrail.local.dir"
 
 
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared folder for lineage cuts and job outputs.
 
     Read from ``spark.checkpoint.dir``.  Only a local-mode session without the
-    setting gets a folder of its own, and the setting is then recorded on it.
+    setting gets a folder of its own, which is then recorded on it under a name of this
+    library, as Spark's own setting cannot be changed on a running session.
     """
-    value = spark.conf.get("spark.checkpoint.dir", None)
+    value = spark.conf.get("spark.checkpoint.dir", None) or spark.conf.get(LOCAL_CONF, None)
     if value:
         return value.rstrip("/")
     if not spark.sparkContext.master.startswith("local"):
@@ -45,7 +47,7 @@ def shared_dir(spark: SparkSession) -> str:
     import tempfile
 
     value = tempfile.mkdtemp(prefix="contrail-")
-    spark.conf.set("spark.checkpoint.dir", value)
+    spark.conf.set(LOCAL_CONF, value)
     return value
 
 

@@ -58,3 +58,16 @@ def test_compact_keeps_rows_and_folds_segments(spark, scratch_dir):
     compacted = store.compact("t", files=1)
     assert len(store.live_segments("t")) == 1
     assert sorted(r.id for r in compacted.collect()) == list(range(10)) + [100, 101, 102]
+
+
+def test_a_local_session_without_a_shared_folder_gets_one(spark):
+    from contrail.sources.table_store import LOCAL_CONF, shared_dir
+
+    class Settings(dict):
+        set = dict.__setitem__
+
+    class Session:
+        sparkContext, conf = spark.sparkContext, Settings()
+
+    first = shared_dir(Session)
+    assert first and shared_dir(Session) == first == Session.conf[LOCAL_CONF]
