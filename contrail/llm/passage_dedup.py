@@ -64,13 +64,11 @@ def remove_known_passages(documents: DataFrame, reference: DataFrame, window: in
 
     def scan(column: pa.Array) -> pa.Array:
         words = words_of(column, SPACED)
-        room = words.left_in_row()
-        starts = np.zeros(len(words.hashes), bool)
+        found = np.zeros(len(words.hashes), bool)
         for shard in shards:
-            for depth, positions, _ in shard.walk(shard.encode(words.hashes), np.arange(len(room)), room, window):
-                if depth == window:
-                    starts[positions] = True
-        covered = _covered(np.flatnonzero(starts), len(starts), window)
+            _, lengths = shard.matches(shard.encode(words.hashes), words.place_in_row() == 0, window)
+            found |= lengths == window
+        covered = _covered(np.flatnonzero(found) - window + 1, len(found), window)
         texts = [_kept(t, covered[a:b]) for t, a, b in zip(column.to_pylist(), words.rows, words.rows[1:])]
         return pa.array(texts, pa.string())
 

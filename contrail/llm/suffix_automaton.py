@@ -1,18 +1,21 @@
-"""Generalised suffix automata over words, walked for many text positions at once.
+"""Generalised suffix automata over words, which read many stretches of text at once.
 
 A suffix automaton is the smallest graph that reads every run of consecutive
 words of the sequences it was built from.  Building takes time in proportion to
-their length.  For matching, its edges become one sorted array, so that all
-positions of a batch of texts advance together, one word per step, and a position
-leaves the walk as soon as its words occur in none of the sequences.
+their length.  For matching, its edges become one sorted array.  Texts are
+cut into short stretches that advance together, one word per step; each carries
+along the longest run of words that ends there and also stands in a sequence.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable
 
 import numpy as np
 
+#: Words in each of the stretches that are read side by side.
+_STRETCH = 128
+
 
 class SuffixAutomaton:
     """Reads every run of consecutive words of ``sequences`` (arrays of 64-bit word hashes)."""
@@ -33,6 +36,9 @@ class SuffixAutomaton:
         order = np.argsort(keys)
         self._keys = keys[order]
         self._targets = np.array([e[2] for e in edges], np.int64)[order]
+        #: For each state, the one of its longest proper suffix elsewhere, and the length of its longest run.
+        self.link = np.maximum(np.array(self._link, np.int64), 0)
+        self.length = np.array(self._length, np.int64)
 
     def _extend(self, last: int, word: int) -> int:
         """Append ``word`` to the sequence that ends in state ``last``; return its new last state."""
@@ -80,20 +86,36 @@ class SuffixAutomaton:
         at = np.minimum(np.searchsorted(self.vocabulary, hashes), len(self.vocabulary) - 1)
         return np.where(self.vocabulary[at] == hashes, at, -1)
 
-    def walk(self, codes: np.ndarray, positions: np.ndarray, room: np.ndarray, longest: int) -> Iterator[tuple]:
-        """Read on from each position; after each word, yield (words read, positions still matching, their states).
+    def matches(self, codes: np.ndarray, first: np.ndarray, longest: int) -> tuple[np.ndarray, np.ndarray]:
+        """For each word, the state and length of the longest known run that ends with it, of ``longest`` words at most.
 
-        ``room`` holds how many words the text has from each position on.
+        ``first`` marks words that begin a text; runs do not reach back beyond them.
         """
-        states = np.zeros(len(positions), np.int64)
-        for depth in range(longest):
-            keep = room > depth
-            positions, room, states = positions[keep], room[keep], states[keep]
-            word = codes[positions + depth]
-            keys = states * max(1, len(self.vocabulary)) + word
-            at = np.minimum(np.searchsorted(self._keys, keys), max(0, len(self._keys) - 1))
-            keep = (word >= 0) & (self._keys[at] == keys) if len(self._keys) else np.zeros(len(keys), bool)
-            positions, room, states = positions[keep], room[keep], self._targets[at[keep]] if len(self._keys) else states[keep]
-            if not len(positions):
-                return
-            yield depth + 1, positions, states
+        count, lead = -(-len(codes) // _STRETCH), longest - 1
+        pad = (lead, count * _STRETCH - len(codes))
+        codes = np.pad(codes, pad, constant_values=-1)
+        restart = np.pad(first, pad, constant_values=True) | (codes < 0)
+        states, lengths = np.zeros((2, count, _STRETCH), np.int64)
+        state, length = np.zeros((2, count), np.int64)
+        begin = np.arange(count) * _STRETCH
+        for step in range(lead + _STRETCH if count else 0):  # each stretch starts early enough for a whole run
+            word, anew = codes[begin + step], restart[begin + step]
+            state[anew] = length[anew] = 0
+            waiting = np.flatnonzero(word >= 0)
+            while len(waiting):
+                keys = state[waiting] * len(self.vocabulary) + word[waiting]
+                at = np.minimum(np.searchsorted(self._keys, keys), len(self._keys) - 1)
+                found = self._keys[at] == keys
+                state[waiting[found]] = self._targets[at[found]]
+                length[waiting[found]] += 1
+                waiting = waiting[~found]  # these go on with a shorter run; the empty one knows every word
+                state[waiting] = self.link[state[waiting]]
+                length[waiting] = self.length[state[waiting]]
+            over = np.flatnonzero(length > longest)
+            shorter = self.link[state[over]]
+            state[over] = np.where(self.length[shorter] >= longest, shorter, state[over])
+            length[over] = longest
+            if step >= lead:
+                states[:, step - lead], lengths[:, step - lead] = state, length
+        size = len(codes) - sum(pad)
+        return states.ravel()[:size], lengths.ravel()[:size]

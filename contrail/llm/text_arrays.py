@@ -135,6 +135,10 @@ class Words:
     def row_of_word(self) -> np.ndarray:
         return np.repeat(np.arange(len(self.rows) - 1), self.counts)
 
+    def place_in_row(self) -> np.ndarray:
+        """For each word, how many words its text has before it."""
+        return np.arange(len(self.hashes)) - np.repeat(self.rows[:-1], self.counts)
+
     def left_in_row(self) -> np.ndarray:
         """For each word, how many words its text has from it on."""
         return np.repeat(self.rows[1:], self.counts) - np.arange(len(self.hashes))
