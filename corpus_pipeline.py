@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from contrail.llm.byte_classifier import THRESHOLD, learn_quality, quality_score
-from contrail.llm.decontamination import contamination, is_contaminated
+from contrail.llm.decontamination import is_contaminated, with_contamination
 from contrail.llm.near_duplicates import keep_one_of_each
 from contrail.llm.packing import TOKENIZER, pack_documents
 from contrail.llm.secret_scan import redact_secrets
@@ -54,7 +54,7 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     small_batches(spark)
     found = unused_name(docs, "found")
     benchmark = spark.read.parquet(f"{sf_dir}/benchmark.parquet")
-    marked = docs.withColumn(found, contamination(benchmark, keep_text=True)(F.col("text")))
+    marked = with_contamination(docs, benchmark, found, keep_text=True)
     kept = marked.filter(~is_contaminated(F.col(found)))
     return _with_length(kept.withColumn("text", F.coalesce(F.col(found)["clean_text"], F.col("text"))).drop(found))
 
