@@ -181,10 +181,14 @@ def passenger_reconciliation(fact_booking, fact_flight) -> DataFrame:
 # ---------------------------------------------------------------- outliers and deduplication
 
 def _join_route(df: DataFrame, per_route: DataFrame) -> DataFrame:
-    """Attach per-route columns (one row per route, NULL keys included) to ``df``."""
-    renamed = broadcast_if_small(per_route.withColumnsRenamed({c: f"__r_{c}" for c in ROUTE}))
-    cond = reduce(lambda a, b: a & b, [df[c].eqNullSafe(renamed[f"__r_{c}"]) for c in ROUTE])
-    return df.join(renamed, cond).drop(*[f"__r_{c}" for c in ROUTE])
+    """Attach per-route columns (one row per route, NULL keys included) to ``df``; busy routes are spread over tasks."""
+    renamed = per_route.withColumnsRenamed({c: f"__r_{c}" for c in ROUTE})
+    joined = skew_safe_join(
+        df.withColumn("__route", F.xxhash64(*ROUTE)),
+        renamed.withColumn("__r_route", F.xxhash64(*[f"__r_{c}" for c in ROUTE])),
+        "__route", "__r_route")
+    same = reduce(lambda a, b: a & b, [F.col(c).eqNullSafe(F.col(f"__r_{c}")) for c in ROUTE])
+    return joined.where(same).drop("__route", "__r_route", *[f"__r_{c}" for c in ROUTE])
 
 
 def fare_outliers_by_route(fact_booking, dim_flight, threshold: float = 5.0) -> DataFrame:
@@ -194,6 +198,10 @@ def fare_outliers_by_route(fact_booking, dim_flight, threshold: float = 5.0) ->
         (F.col("total_fare").cast("double") / F.col("number_of_tickets")).alias("unit_fare"))
     flights = dim_flight.select(F.col("flight_key").alias("f_flight_key"), *ROUTE)
     rows = skew_safe_join(priced, flights, "flight_key", "f_flight_key").select("booking_key", *ROUTE, "unit_fare")
+    # Read for the medians and again for the result, so the bookings are joined once and stored.
+    path = fresh_run_root(rows.sparkSession, "route-fares")
+    rows.write.parquet(path)
+    rows = rows.sparkSession.read.schema(rows.schema).parquet(path)
 
     dist = rows.groupBy(*ROUTE, "unit_fare").agg(F.count(F.lit(1)).alias("w"))
     medians = group_medians(dist, ROUTE, "unit_fare", "w", "route_median")

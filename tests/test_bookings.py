@@ -44,3 +44,19 @@ def test_distinct_customer_estimate_within_five_percent(spark, request, which):
     for route, (rows, customers) in want.items():
         assert got[route][0] == rows
         assert abs(got[route][1] - customers) <= 0.05 * customers
+
+
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_fare_outliers_without_broadcasts(spark, request, which):
+    """Large flights and routes: nothing fits a broadcast, and many routes count as busy."""
+    folder = request.getfixturevalue(which)
+    settings = {"contrail.broadcast.maxBytes": "-1", "contrail.skew.hotKeyShare": "0.001", "contrail.skew.saltBuckets": "4",
+                "spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1"}
+    before = {name: spark.conf.get(name, None) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        assert_matches_sql(b.run_fare_outliers_by_route(spark, folder), folder, b.FARE_OUTLIERS_BY_ROUTE_SQL)
+    finally:
+        for name, value in before.items():
+            spark.conf.unset(name) if value is None else spark.conf.set(name, value)
