@@ -30,8 +30,8 @@ from contrail.operators.joins import skew_safe_join
 WINDOW = 13
 #: A document is contaminated if at least one in so many of its words lies in a benchmark passage.
 COVERAGE = 20
-#: About how many words of the benchmark one automaton has; a task holds one at a time.
-SHARD_WORDS = 500_000
+#: About how many words of the benchmark one automaton has; building it takes a task about 1 KB for each.
+SHARD_WORDS = 250_000
 
 _RESULT = pa.struct([
     ("n_words", pa.int64()),
