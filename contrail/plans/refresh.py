@@ -55,15 +55,18 @@ FROM IDENTIFIER(:fact_flight) AS f
 """
 
 # Rows of busy flights are spread over several tasks, and only those flights are repeated for each of them.
+# Their keys are bound as text: as numbers, small and large ones would differ in type, which an array parameter rejects.
 STEP_2_SQL = """
 WITH delays AS (
     SELECT flight_key, total_delay, on_time_performance,
-           IF(array_contains(:busy_flights, flight_key), pmod(xxhash64(total_delay, on_time_performance), :tasks), 0) AS task
+           IF(array_contains(CAST(:busy_flights AS ARRAY<BIGINT>), flight_key),
+              pmod(xxhash64(total_delay, on_time_performance), :tasks), 0) AS task
     FROM IDENTIFIER(:step_1)
 ),
 flights AS (
     SELECT flight_key, departure_airport_key,
-           explode(IF(array_contains(:busy_flights, flight_key), sequence(0, :tasks - 1), array(0))) AS task
+           explode(IF(array_contains(CAST(:busy_flights AS ARRAY<BIGINT>), flight_key),
+                      sequence(0, :tasks - 1), array(0))) AS task
     FROM IDENTIFIER(:dim_flight)
 )
 SELECT d.total_delay, d.on_time_performance, a.airport_name
@@ -139,11 +142,11 @@ def sql_refresh(spark: SparkSession, store: TableStore, fact_flight: str, dim_fl
     token = uuid.uuid4().hex[:8]
     delays = store.replace(t1, spark.sql(STEP_1_SQL, args={"fact_flight": fact_flight}))
     v1 = register_stored(spark, store, t1, f"{t1}_{token}")
-    busy = hot_keys(delays, "flight_key") or [0]  # an array must have a type; spreading any flight is harmless
+    busy = hot_keys(delays, "flight_key")
     tasks = skew_limits(int(spark.conf.get("spark.sql.shuffle.partitions")))[1]
     store.replace(t2, spark.sql(STEP_2_SQL, args={
         "step_1": v1, "dim_flight": dim_flight, "dim_airport": dim_airport,
-        "busy_flights": F.array(*map(F.lit, busy)), "tasks": tasks}))
+        "busy_flights": F.array(*[F.lit(str(key)) for key in busy]), "tasks": tasks}))
     v2 = register_stored(spark, store, t2, f"{t2}_{token}")
     return store.replace(t3, spark.sql(STEP_3_SQL, args={"step_2": v2}))
 

@@ -84,3 +84,19 @@ def test_sql_refresh_spreads_busy_flights(spark, request, which):
         assert_matches_sql(refresh.run_sql_delay_refresh(spark, folder), folder, delays.AIRPORT_PERFORMANCE_SQL)
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
+def test_sql_refresh_with_small_and_large_flight_keys(spark, scratch_dir):
+    """Busy flights may have keys on both sides of the 32-bit range; without any flight the table is empty."""
+    large = 5_000_000_000
+    spark.createDataFrame([(1, "North"), (2, "South")], "airport_key long, airport_name string") \
+        .createOrReplaceTempView("keys_airport")
+    spark.createDataFrame([(7, 1), (large, 2)], "flight_key long, departure_airport_key long") \
+        .createOrReplaceTempView("keys_flight")
+    facts = spark.createDataFrame([(7, 10, None), (7, -4, 0), (large, 3, 5), (None, 1, 1)],
+                                  "flight_key long, departure_delay long, arrival_delay long")
+    store = TableStore(spark, scratch_dir)
+    for frame, expected in ((facts, [("North", 3.0, 0.5), ("South", 8.0, 0.0)]), (facts.limit(0), [])):
+        frame.createOrReplaceTempView("keys_fact")
+        result = refresh.sql_refresh(spark, store, "keys_fact", "keys_flight", "keys_airport")
+        assert sorted(map(tuple, result.collect())) == expected
