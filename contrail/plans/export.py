CSV export: check the round trip without reading the tables again

Symptom: star_schema_csv_export read every table twice, to write it and to compare it, and shuffled all rows of both sides for the comparison.
Evidence: over 0.09 GB of input it read 15,794,712 rows, shuffled 482 MB and took 578 CPU seconds a GB; the largest stages grouped whole rows.
Fix: row counts and two sums of 64-bit row hashes are taken while a table is written and compared with those of the rows read back. Different rows now pass as the same by chance once in about 2**128 cases; the comparison of whole rows had no such chance.
Effect: at 1 GB of input CPU 1077 -> 628 s, shuffle 4.84 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 5.15 -> 4.29 GB, longest task 18 -> 15 s, peak JVM execution memory of a task 570 -> 0 MB; at 6 GB of input CPU 3983 -> 2324 s, shuffle 28.96 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 31.32 -> 26.21 GB, longest task 20 -> 19 s, peak JVM execution memory of a task 738 -> 0 MB; with hot keys, at 1 GB of input CPU 966 -> 611 s, shuffle 4.81 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 5.09 -> 4.25 GB, longest task 16 -> 13 s, peak JVM execution memory of a task 570 -> 0 MB.

@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 from functools import reduce
+from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from contrail.schema import STAR_SCHEMA
 from contrail.sources.csv_files import read_csv_folder, write_csv_folder
@@ -13,32 +15,43 @@ from contrail.sources.table_store import fresh_run_root
 from contrail.sources.tables import StarTables
 
 
-def round_trip_summary(table: str, written: DataFrame, read_back: DataFrame) -> DataFrame:
+def row_totals(columns: StructType) -> list[Column]:
+    """Aggregates that are equal for equal multisets of rows: the number of rows and two sums of 64-bit row hashes.
+
+    They don't depend on the order of rows, count repeated rows and need no shuffle of rows.  Different rows give
+    the same sums by chance once in about 2**128 cases.  Hashing skips NULLs, so it also gets each column's NULL flag.
+    """
+    values = [F.col(f.name).cast(f.dataType) for f in columns]
+    parts = [part for value in values for part in (value.isNull(), value)]
+    sums = [F.sum(F.xxhash64(F.lit(seed), *parts).cast("decimal(38,0)")) for seed in (1, 2)]
+    return [F.count(F.lit(1)).alias("rows"),
+            *[F.coalesce(total, F.lit(0).cast("decimal(38,0)")).alias(f"hashes_{k}") for k, total in enumerate(sums)]]
+
+
+def round_trip_summary(table: str, written: dict[str, Any], read_back: DataFrame, columns: StructType) -> DataFrame:
     """One row: rows written, rows read back, and whether both are equal as multisets.
 
-    Both sides are tagged and grouped on all columns together, so the check is
-    one shuffle and NULLs compare equal.
+    ``written`` holds the ``row_totals`` of the rows that were written.
     """
-    cols = written.columns
-    tagged = written.select(*cols, F.lit(1).alias("__w")).unionByName(read_back.select(*cols, F.lit(-1).alias("__w")))
-    per_row = tagged.groupBy(*cols).agg(
-        F.count(F.when(F.col("__w") == 1, F.lit(1))).alias("w"),
-        F.count(F.when(F.col("__w") == -1, F.lit(1))).alias("r"),
-    )
-    return per_row.agg(
-        F.coalesce(F.sum("w"), F.lit(0)).cast("bigint").alias("rows_written"),
-        F.coalesce(F.sum("r"), F.lit(0)).cast("bigint").alias("rows_read_back"),
-        F.coalesce(F.bool_and(F.col("w") == F.col("r")), F.lit(True)).alias("same_rows"),
-    ).select(F.lit(table).alias("table_name"), "rows_written", "rows_read_back", "same_rows")
+    same = reduce(lambda a, b: a & b, [F.col(name) == F.lit(total) for name, total in written.items()])
+    return read_back.agg(*row_totals(columns)).select(
+        F.lit(table).alias("table_name"), F.lit(written["rows"]).cast("bigint").alias("rows_written"),
+        F.col("rows").alias("rows_read_back"), same.alias("same_rows"))
 
 
 def export_star_schema(spark: SparkSession, tables: dict[str, DataFrame], out_root: str) -> DataFrame:
-    """Write each table to ``<out_root>/<table>`` and check it reads back unchanged."""
+    """Write each table to ``<out_root>/<table>`` and check it reads back unchanged.
+
+    The totals of the written rows are taken while they are written, so each table is read once.
+    """
     summaries = []
     for name, schema in STAR_SCHEMA.items():
         path = f"{out_root.rstrip('/')}/{name}"
-        write_csv_folder(tables[name], path)
-        summaries.append(round_trip_summary(name, tables[name], read_csv_folder(spark, path, schema)))
+        # A table may have narrower types than the schema; both sides are compared in the wider ones.
+        columns = tables[name].unionByName(spark.createDataFrame([], schema)).schema
+        written = Observation()
+        write_csv_folder(tables[name].observe(written, *row_totals(columns)), path)
+        summaries.append(round_trip_summary(name, written.get, read_csv_folder(spark, path, schema), columns))
     return reduce(lambda a, b: a.unionByName(b), summaries)
 
 
