@@ -27,8 +27,14 @@ def value_positions(dist: DataFrame, group_cols: list[str], value_col: str, weig
 
     ``dist`` holds one row per (group, value) with a positive integer weight; a
     value covers positions ``first_pos`` to ``last_pos`` of its group's sorted
-    order.  Slice count defaults to ``spark.sql.shuffle.partitions``.
+    order.  Slice count defaults to ``spark.sql.shuffle.partitions``.  With one slice
+    no group is cut: use it where every group has few distinct values at any size of the data.
     """
+    if slices == 1:
+        ordered = Window.partitionBy(*group_cols).orderBy(value_col)
+        last = F.sum(weight_col).over(ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+        n = F.sum(weight_col).over(ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+        return dist.select(*dist.columns, (last - F.col(weight_col) + 1).alias("first_pos"), last.alias("last_pos"), n.alias("n"))
     spark = dist.sparkSession
     if slices is None:
         slices = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
@@ -61,12 +67,13 @@ def value_positions(dist: DataFrame, group_cols: list[str], value_col: str, weig
 
 
 def group_medians(dist: DataFrame, group_cols: list[str], value_col: str, weight_col: str,
-                  out: str = "median", also: tuple[Column, ...] = ()) -> DataFrame:
+                  out: str = "median", also: tuple[Column, ...] = (), slices: int | None = None) -> DataFrame:
     """Exact median per group (mean of the two middle values for an even count).
 
     ``also`` are further aggregates over the rows of ``dist`` and the group's total weight ``n``.
+    ``slices`` is that of ``value_positions``.
     """
-    pos = value_positions(dist, group_cols, value_col, weight_col)
+    pos = value_positions(dist, group_cols, value_col, weight_col, slices)
     lower = F.floor((F.col("n") + 1) / 2)
     upper = F.floor(F.col("n") / 2) + 1
 

@@ -86,7 +86,8 @@ def booking_lead_time(fact_booking: DataFrame, booking_departure: DataFrame, dim
     """Days between booking and departure by directed route and channel: mean and exact median.
 
     Bookings are counted by flight, channel and lead before they meet the schedule, so a busy flight is a few
-    hundred rows there; medians come from counts by lead.
+    hundred rows there; medians come from counts by lead.  A route and channel has no more leads than the calendar
+    has distances between days, so one task ranks all of them.
     """
     leaving = fact_booking.join(departure_dates(booking_departure), "booking_key")
     for key in ("booking_date_key", "departure_date_key"):
@@ -99,7 +100,7 @@ def booking_lead_time(fact_booking: DataFrame, booking_departure: DataFrame, dim
     joined = counts.join(dim_flight.select("flight_key", *route), "flight_key")
     leads = joined.groupBy(*by, "lead").agg(F.sum("rows").alias("rows"))
     mean = (F.sum(F.col("lead") * F.col("rows")) / F.sum("rows")).cast("double").alias("average_lead_days")
-    out = group_medians(leads, by, "lead", "rows", "median_lead_days", (F.sum("rows").alias("bookings"), mean))
+    out = group_medians(leads, by, "lead", "rows", "median_lead_days", (F.sum("rows").alias("bookings"), mean), slices=1)
     return out.select(*by, "bookings", "average_lead_days", "median_lead_days")
 
 

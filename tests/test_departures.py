@@ -76,6 +76,24 @@ def test_lead_time(spark):
     assert list(map(tuple, found)) == [(7, None, "online", 4, (1 + 3 - 2 + 5) / 4, 2.0)]
 
 
+def test_lead_time_of_odd_rows(spark):
+    bookings = bookings_of(spark, booking(1, channel=None), booking(1, channel=None), booking(None), booking(2, flight=None),
+                           booking(3, day=None), booking(4, channel=""), booking(5), booking(6))
+    leaving = departures_of(spark, (1, 20240106, 0), (1, 20240108, 1), (1, 20240103, None), (None, 20240106, 0), (2, 20240106, 0),
+                            (3, 20240106, 0), (4, 20240105, 0), (5, 20240106, 0), (5, None, 1))
+    schedule = spark.createDataFrame([(1, 7, 8), (1, 7, 8), (1, None, 8), (None, 7, 8)],
+                                     "flight_key long, departure_airport_key long, arrival_airport_key long")
+    days = calendar(spark, None, 20240103, 20240105, 20240106, 20240108)
+    found = dep.booking_lead_time(bookings, leaving, schedule, days).collect()
+    assert sorted(map(tuple, found), key=str) == [
+        (7, 8, "", 2, 0.0, 0.0), (7, 8, None, 4, 3.0, 3.0), (None, 8, "", 1, 0.0, 0.0), (None, 8, None, 2, 3.0, 3.0)]
+
+
+def test_lead_time_stores_nothing_on_the_way(spark, odd):
+    files = dep.run_booking_lead_time(spark, odd).inputFiles()
+    assert files and all(f"{odd}/" in f for f in files)
+
+
 def test_sessions(spark):
     rows = [booking(1, 20240101), booking(2, 20240131, fare=None), booking(3, 20240302, tickets=None, fare=None), booking(4, 20240101),
             booking(5, 20240101, customer=None), booking(6, 20240230), booking(7, 20231231)]

@@ -1,17 +1,20 @@
 import random
 import statistics
 
+import pytest
+
 from contrail.operators.ranks import group_medians, value_positions
 
 
-def test_positions_when_one_group_spans_all_slices(spark):
+@pytest.mark.parametrize("slices", [7, 1])
+def test_positions_when_one_group_spans_all_slices(spark, slices):
     rng = random.Random(5)
     # Made-up weighted values: one hot group, a few small ones and a NULL group.
     rows = [("hot", float(v), rng.randint(1, 4)) for v in rng.sample(range(100_000), 2000)]
     rows += [(g, float(v), 1) for g in ("a", "b") for v in range(5)]
     rows += [(None, 3.0, 2), (None, 1.0, 1)]
     df = spark.createDataFrame(rows, "g string, v double, w long")
-    got = {(r.g, r.v): (r.first_pos, r.last_pos, r.n) for r in value_positions(df, ["g"], "v", "w", slices=7).collect()}
+    got = {(r.g, r.v): (r.first_pos, r.last_pos, r.n) for r in value_positions(df, ["g"], "v", "w", slices).collect()}
     for g in {r[0] for r in rows}:
         items = sorted((v, w) for gg, v, w in rows if gg == g)
         n = sum(w for _, w in items)
