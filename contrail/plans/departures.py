Rebooking: find the affected bookings by their keys first

Symptom: cancelled_flight_rebooking shuffled 97 MB for 0.04 GB of input, though few bookings are on cancelled flights.
Evidence: all columns of every confirmed booking were shuffled to drop repeats, and the bookings were shuffled twice more to reach their departures and flights, before nearly all of them fell away.
Fix: only booking and flight keys meet the departures and the cancelled flights. The bookings found are stored, and only their rows are compared in full. Spark sends the stored keys to all tasks only while they are below its own broadcast limit; beyond it, it shuffles the bookings once more, and most of the saving is lost.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 390 -> 348 s, shuffle 1.09 -> 0.70 GB, spill 0.00 -> 0.00 GB, read 0.30 -> 0.38 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 275 -> 168 MB; at 6 GB of input CPU 1290 -> 1122 s, shuffle 6.61 -> 4.25 GB, spill 0.00 -> 0.00 GB, read 1.82 -> 2.27 GB, longest task 20 -> 13 s, peak JVM execution memory of a task 537 -> 570 MB; with hot keys, at 1 GB of input CPU 405 -> 334 s, shuffle 1.03 -> 0.65 GB, spill 0.00 -> 0.00 GB, read 0.29 -> 0.37 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 275 -> 168 MB.

@@ -14,6 +14,7 @@ from contrail.operators.joins import broadcast_if_small, skew_safe_join
 from contrail.operators.ranks import group_medians
 from contrail.plans.daily import real_date
 from contrail.schema import FACT_BOOKING
+from contrail.sources.table_store import fresh_run_root
 from contrail.sources.tables import StarTables
 
 SESSION_GAP_DAYS = 30
@@ -54,11 +55,21 @@ def flown_days(flights: DataFrame, dim_date: DataFrame) -> DataFrame:
 
 def cancelled_flight_rebooking(fact_booking: DataFrame, booking_departure: DataFrame, flights: DataFrame,
                                dim_date: DataFrame) -> DataFrame:
-    """Held bookings whose flight was cancelled on their departure day, with the next day on which it flew."""
+    """Held bookings whose flight was cancelled on their departure day, with the next day on which it flew.
+
+    Few bookings are affected.  They are found by their keys alone and stored, so that only their rows, and not
+    those of all bookings, are compared in full to drop repeats and cancelled bookings.
+    """
     cancelled = flown_days(flights, dim_date).where(~F.col("flew")).select(
         "flight_key", F.col("flight_date_key").alias("departure_date_key"), "next_flight_date_key")
-    leaving = held_bookings(fact_booking).join(departure_dates(booking_departure), "booking_key")
-    return leaving.join(cancelled, ["flight_key", "departure_date_key"]).select(
+    confirmed = fact_booking.where(is_confirmed()).select("booking_key", "flight_key").distinct()
+    affected = confirmed.join(departure_dates(booking_departure), "booking_key").join(
+        cancelled, ["flight_key", "departure_date_key"])
+    path = fresh_run_root(affected.sparkSession, "affected-bookings")
+    affected.write.parquet(path)
+    affected = affected.sparkSession.read.schema(affected.schema).parquet(path)
+    held = held_bookings(fact_booking.join(affected, "booking_key", "left_semi"))
+    return held.join(affected, ["booking_key", "flight_key"]).select(
         "booking_key", "customer_key", "flight_key", "number_of_tickets", "departure_date_key", "next_flight_date_key")
 
 

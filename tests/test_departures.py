@@ -58,6 +58,25 @@ def test_rebooking(spark):
     ]
 
 
+def test_rebooking_of_odd_rows(spark):
+    bookings = bookings_of(
+        spark, booking(1), booking(1), booking(1, fare=None), booking(1, flight=2), booking(1, flight=None), booking(1, status=None),
+        booking(2, customer=None, tickets=None), booking(3), booking(3, flight=None, status="Cancelled"), booking(4))
+    leaving = departures_of(spark, (1, 20240201, 0), (1, 20240201, 0), (2, 20240201, None), (3, 20240201, 0), (4, None, 0))
+    flights = spark.createDataFrame([(1, 20240201, True), (1, 20240202, False), (2, 20240201, False), (None, 20240201, True), (1, None, True)],
+                                    "flight_key long, flight_date_key long, is_cancelled boolean")
+    found = dep.cancelled_flight_rebooking(bookings, leaving, flights, calendar(spark, None, 20240201, 20240202)).collect()
+    assert sorted(map(tuple, found)) == [
+        (1, 1, 1, 2, 20240201, 20240202), (1, 1, 1, 2, 20240201, 20240202),  # two fares; the exact repeat counts once
+        (2, None, 1, None, 20240201, 20240202)]
+
+
+def test_rebooking_compares_only_affected_bookings_in_full(spark, odd):
+    files = dep.run_cancelled_flight_rebooking(spark, odd).inputFiles()
+    tables = {f.split(f"{odd}/")[1].split(".parquet")[0] for f in files if f"{odd}/" in f}
+    assert tables == {"fact_booking"} and any("affected-bookings" in f for f in files)
+
+
 def test_seats(spark):
     bookings = bookings_of(spark, booking(1, tickets=3), booking(2, tickets=None), booking(3, tickets=9, flight=2), booking(4))
     leaving = departures_of(spark, (1, 20240201, 0), (2, 20240201, 0), (3, 20240230, 0), (4, None, 0))
