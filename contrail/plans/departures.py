@@ -6,7 +6,7 @@ was never cancelled; exact repeats of a booking row are one booking.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from contrail.functions.text import canonical_text, is_confirmed
@@ -33,10 +33,16 @@ def departure_dates(booking_departure: DataFrame) -> DataFrame:
     return latest.select("booking_key", F.col("latest.departure_date_key").alias("departure_date_key"))
 
 
-def on_calendar(frame: DataFrame, key: str, dim_date: DataFrame) -> DataFrame:
-    """Rows whose date key is in the calendar; repeated calendar rows change nothing."""
-    days = broadcast_if_small(dim_date.select(F.col("date_key").alias(key)).distinct())
-    return frame.join(days, key, "left_semi")
+def on_calendar(frame: DataFrame, key: str, dim_date: DataFrame, day: str | None = None) -> DataFrame:
+    """Rows whose date key is in the calendar; repeated calendar rows change nothing.
+
+    With ``day``, only keys of real dates count, and the date is added as that column.
+    """
+    days = dim_date.select(F.col("date_key").alias(key)).distinct()
+    if day is None:
+        return frame.join(broadcast_if_small(days), key, "left_semi")
+    real = days.withColumn(day, real_date(key)).where(F.col(day).isNotNull())
+    return frame.join(broadcast_if_small(real), key)
 
 
 # ---------------------------------------------------------------- rebooking
@@ -100,12 +106,11 @@ def booking_lead_time(fact_booking: DataFrame, booking_departure: DataFrame, dim
     hundred rows there; medians come from counts by lead.  A route and channel has no more leads than the calendar
     has distances between days, so one task ranks all of them.
     """
-    leaving = fact_booking.join(departure_dates(booking_departure), "booking_key")
-    for key in ("booking_date_key", "departure_date_key"):
-        leaving = on_calendar(leaving, key, dim_date).where(real_date(key).isNotNull())
-    lead: Column = F.datediff(real_date("departure_date_key"), real_date("booking_date_key"))
-    counts = leaving.groupBy("flight_key", canonical_text("booking_channel").alias("channel"), lead.alias("lead")).agg(
-        F.count(F.lit(1)).alias("rows"))
+    booked = on_calendar(fact_booking, "booking_date_key", dim_date, day="booked").select(
+        "booking_key", "booked", "flight_key", canonical_text("booking_channel").alias("channel"))
+    departs = on_calendar(departure_dates(booking_departure), "departure_date_key", dim_date, day="departs")
+    counts = booked.join(departs, "booking_key").groupBy(
+        "flight_key", "channel", F.datediff("departs", "booked").alias("lead")).agg(F.count(F.lit(1)).alias("rows"))
     route = ["departure_airport_key", "arrival_airport_key"]
     by = [*route, "channel"]
     joined = counts.join(dim_flight.select("flight_key", *route), "flight_key")

@@ -108,6 +108,13 @@ def test_lead_time_of_odd_rows(spark):
         (7, 8, "", 2, 0.0, 0.0), (7, 8, None, 4, 3.0, 3.0), (None, 8, "", 1, 0.0, 0.0), (None, 8, None, 2, 3.0, 3.0)]
 
 
+def test_calendar_gives_the_date_of_real_keys(spark):
+    keys = spark.createDataFrame([(20240105,), (20240105,), (20240230,), (20240106,), (None,)], "k long")
+    days = calendar(spark, None, 20240105, 20240105, 20240230)
+    assert [tuple(r) for r in dep.on_calendar(keys, "k", days, day="d").collect()] == [(20240105, datetime.date(2024, 1, 5))] * 2
+    assert sorted(r.k for r in dep.on_calendar(keys, "k", days).collect()) == [20240105, 20240105, 20240230]
+
+
 def test_lead_time_stores_nothing_on_the_way(spark, odd):
     files = dep.run_booking_lead_time(spark, odd).inputFiles()
     assert files and all(f"{odd}/" in f for f in files)
